@@ -211,12 +211,13 @@ def load_customer(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
 
 # -- goat -------------------------------------------------------------------
 
-GOAT_CHECKS = [
-    *_nn("goat_code", "breed_code", "name", "birth_date", "gender", "health_status", "available"),
-    *_len(goat_code=20, name=100),
-    _dom("gender", GENDERS),
-    _dom("health_status", HEALTH_STATUSES),
-]
+def goat_checks() -> list[tuple[str, Column]]:
+    return [
+        *_nn("goat_code", "breed_code", "name", "birth_date", "gender", "health_status", "available"),
+        *_len(goat_code=20, name=100),
+        _dom("gender", GENDERS),
+        _dom("health_status", HEALTH_STATUSES),
+    ]
 
 
 def clean_goat(raw: DataFrame) -> DataFrame:
@@ -226,7 +227,7 @@ def clean_goat(raw: DataFrame) -> DataFrame:
 def load_goat(raw: DataFrame, breeds: DataFrame, known: DataFrame | None = None) -> LoadResult:
     """Goats: each keeps the row of its first valid snapshot; breed must exist."""
     cols = raw.columns
-    valid, bad = _split(clean_goat(raw), GOAT_CHECKS)
+    valid, bad = _split(clean_goat(raw), goat_checks())
     winners = _unknown(first_per_key(valid, ["goat_code"], ["snapshot_date"]), known, "goat_code")
     ok, orphan = _refs_ok(winners, "breed_code", breeds, "breed_code")
     accepted = ok.select(*OPERATIONAL["goat"].fieldNames())
@@ -236,18 +237,19 @@ def load_goat(raw: DataFrame, breeds: DataFrame, known: DataFrame | None = None)
 
 # -- order_header -----------------------------------------------------------
 
-ORDER_CHECKS = [
-    *_nn("order_code", "customer_code", "order_date", "status", "payment_method", "total_amount"),
-    *_len(order_code=20),
-    _dom("status", ORDER_STATUSES),
-    _dom("payment_method", PAYMENT_METHODS),
-    ("range", ~(F.col("total_amount") >= 0)),
-]
+def order_checks() -> list[tuple[str, Column]]:
+    return [
+        *_nn("order_code", "customer_code", "order_date", "status", "payment_method", "total_amount"),
+        *_len(order_code=20),
+        _dom("status", ORDER_STATUSES),
+        _dom("payment_method", PAYMENT_METHODS),
+        ("range", ~(F.col("total_amount") >= 0)),
+    ]
 
 
 def valid_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw order rows split into valid and invalid (tagged with their rule)."""
-    return _split(raw, ORDER_CHECKS)
+    return _split(raw, order_checks())
 
 
 def load_order_header(raw: DataFrame, customers: DataFrame, known: DataFrame | None = None) -> LoadResult:
@@ -268,13 +270,14 @@ def clean_line(raw: DataFrame) -> DataFrame:
                             "product_code": blank_to_null("product_code")})
 
 
-LINE_CHECKS = [
-    *_nn("order_line_code", "order_code", "quantity", "unit_price"),
-    *_len(order_line_code=20),
-    ("item_xor", F.col("goat_code").isNull() == F.col("product_code").isNull()),
-    ("range", ~(F.col("quantity") > 0)),
-    ("range", ~(F.col("unit_price") > 0)),
-]
+def line_checks() -> list[tuple[str, Column]]:
+    return [
+        *_nn("order_line_code", "order_code", "quantity", "unit_price"),
+        *_len(order_line_code=20),
+        ("item_xor", F.col("goat_code").isNull() == F.col("product_code").isNull()),
+        ("range", ~(F.col("quantity") > 0)),
+        ("range", ~(F.col("unit_price") > 0)),
+    ]
 
 
 def line_total(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:
@@ -289,7 +292,7 @@ def load_order_line(raw: DataFrame, orders: DataFrame, goats: DataFrame, product
     Codes compare exactly, so a lower-case product code matches nothing.
     """
     cols = raw.columns
-    valid, bad = _split(clean_line(raw), LINE_CHECKS)
+    valid, bad = _split(clean_line(raw), line_checks())
     winners = _unknown(first_per_key(valid, ["order_line_code"], ["extracted_at"]), known, "order_line_code")
     ok1, no_order = _refs_ok(winners, "order_code", orders, "order_code")
     ok2, no_goat = _refs_ok(ok1, "goat_code", goats, "goat_code", optional=True)
@@ -302,19 +305,20 @@ def load_order_line(raw: DataFrame, orders: DataFrame, goats: DataFrame, product
 
 # -- rental -----------------------------------------------------------------
 
-RENTAL_CHECKS = [
-    *_nn("rental_code", "customer_code", "goat_code", "rental_date", "return_date",
-         "event_type", "rental_price", "status", "extracted_at"),
-    *_len(rental_code=20),
-    _dom("event_type", EVENT_TYPES),
-    _dom("status", RENTAL_STATUSES),
-    ("range", ~(F.col("rental_price") > 0)),
-    ("dates_ordered", ~(F.col("return_date") >= F.col("rental_date"))),
-]
+def rental_checks() -> list[tuple[str, Column]]:
+    return [
+        *_nn("rental_code", "customer_code", "goat_code", "rental_date", "return_date",
+             "event_type", "rental_price", "status", "extracted_at"),
+        *_len(rental_code=20),
+        _dom("event_type", EVENT_TYPES),
+        _dom("status", RENTAL_STATUSES),
+        ("range", ~(F.col("rental_price") > 0)),
+        ("dates_ordered", ~(F.col("return_date") >= F.col("rental_date"))),
+    ]
 
 
 def valid_rentals(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return _split(raw, RENTAL_CHECKS)
+    return _split(raw, rental_checks())
 
 
 def load_rental(raw: DataFrame, customers: DataFrame, goats: DataFrame,

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from martkit.functions import completed_months, mean_2dp, month_label, pct_2dp
 from martkit.plans.rules import is_live
 
-ZERO = F.lit(0).cast("decimal(22,2)")
-
-
 def _sum_or_zero(col: str, precision: int) -> F.Column:
     return F.coalesce(F.col(col), F.lit(0)).cast(f"decimal({precision},2)")
 

@@ -55,19 +55,23 @@ def _set(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-# Value ranges: the predicate must hold; NULL passes.
-RANGES = {
-    "product": {"unit_price": F.col("unit_price") > 0},
-    "order_line": {"unit_price": F.col("unit_price") > 0, "quantity": F.col("quantity") > 0},
-    "rental": {"rental_price": F.col("rental_price") > 0},
-    "order_header": {"total_amount": F.col("total_amount") >= 0},
-}
+def ranges() -> dict[str, dict[str, Column]]:
+    """Value ranges per table: the predicate must hold; NULL passes."""
+    return {
+        "product": {"unit_price": F.col("unit_price") > 0},
+        "order_line": {"unit_price": F.col("unit_price") > 0, "quantity": F.col("quantity") > 0},
+        "rental": {"rental_price": F.col("rental_price") > 0},
+        "order_header": {"total_amount": F.col("total_amount") >= 0},
+    }
+
+
+def row_rules() -> dict[str, dict[str, Column]]:
+    """Cross-column rules per table: the predicate must hold; NULL passes."""
+    return {
+        "order_line": {"item_xor": _set("goat_code") != _set("product_code")},
+        "rental": {"dates_ordered": F.col("return_date") >= F.col("rental_date")},
+    }
 
-# Cross-column rules: the predicate must hold; NULL passes.
-ROW_RULES = {
-    "order_line": {"item_xor": _set("goat_code") != _set("product_code")},
-    "rental": {"dates_ordered": F.col("return_date") >= F.col("rental_date")},
-}
 
 # (child table, column, parent table, parent code column)
 FOREIGN_KEYS = (

@@ -20,7 +20,7 @@ from martkit.functions import (
     second_comma_field,
 )
 from martkit.operators import scd2
-from martkit.plans.load import GOAT_CHECKS, clean_goat, _split
+from martkit.plans.load import _split, clean_goat, goat_checks
 from martkit.sources.schemas import WAREHOUSE
 
 CALENDAR_START = dt.date(2021, 1, 1)
@@ -88,7 +88,7 @@ def product_rows(products: DataFrame, dim_category: DataFrame) -> DataFrame:
 
 def valid_goat_snapshots(raw_goat: DataFrame, breeds: DataFrame) -> DataFrame:
     """Valid snapshot rows of goats whose breed is accepted; repeats collapse."""
-    valid, _ = _split(clean_goat(raw_goat), GOAT_CHECKS)
+    valid, _ = _split(clean_goat(raw_goat), goat_checks())
     return valid.join(breeds.select("breed_code"), "breed_code", "left_semi").dropDuplicates(
         ["goat_code", "snapshot_date"]
     )
