@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.plans import analytics as A
+from martkit.plans import checks as C
 from martkit.plans import reports as R
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
 from martkit.session import checkpoint_root
@@ -216,3 +218,166 @@ def nightly_run(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline.report("sales_rollup").orderBy(
         F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(), F.col("line_type").asc_nulls_last()
     )
+
+
+# -- data quality -----------------------------------------------------------
+
+def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
+    return RawTables(spark, raw_dir)
+
+
+def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_not_null(_raw(spark, raw_dir))
+
+
+def check_domain(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_domain(_raw(spark, raw_dir))
+
+
+def check_range(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_range(_raw(spark, raw_dir))
+
+
+def check_row_rule(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_row_rule(_raw(spark, raw_dir))
+
+
+def check_type_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_type_fit(_raw(spark, raw_dir))
+
+
+def check_foreign_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_foreign_key(_raw(spark, raw_dir))
+
+
+def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_unique(_raw(spark, raw_dir))
+
+
+def check_primary_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_primary_key(_raw(spark, raw_dir))
+
+
+def data_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every rule's findings written in detail, then summarized per table and rule."""
+    raw = _raw(spark, raw_dir)
+    from martkit.sources.store import TableStore
+
+    store = TableStore(spark, new_run_root(spark, "quality"))
+    for name, fn in (("not_null", C.check_not_null), ("domain", C.check_domain), ("range", C.check_range),
+                     ("row_rule", C.check_row_rule), ("length", C.check_type_fit),
+                     ("foreign_key", C.check_foreign_key), ("unique", C.check_unique),
+                     ("primary_key", C.check_primary_key)):
+        store.write_snapshot(f"findings/{name}", fn(raw))
+    return C.data_quality_report(raw)
+
+
+# -- analytics --------------------------------------------------------------
+
+def order_total_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.order_total_mismatch(op("order_header"), op("order_line"))
+
+
+def rental_overlaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return A.rental_overlaps(prepared(spark, raw_dir).operational("rental"))
+
+
+def goat_idle_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return A.goat_idle_gaps(prepared(spark, raw_dir).operational("rental"))
+
+
+def category_paths(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return A.category_paths(prepared(spark, raw_dir).operational("product_category"))
+
+
+def sales_by_health_at_sale(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = prepared(spark, raw_dir).warehouse
+    return A.sales_by_health_at_sale(wh("fact_sales"), wh("dim_goat"), wh("dim_date"))
+
+
+def duplicate_customer_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return A.duplicate_customer_emails(_raw(spark, raw_dir).shop_customer)
+
+
+def goat_age_at_rental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.goat_age_at_rental(op("rental"), op("goat"))
+
+
+def late_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return A.late_arrivals(raw.order_header, raw.rental)
+
+
+def status_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return A.status_transitions(_raw(spark, raw_dir).order_header)
+
+
+def goat_snapshot_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return A.goat_snapshot_changes(_raw(spark, raw_dir).goat)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.cohort_retention(op("customer"), op("order_header"), op("order_line"))
+
+
+def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.rfm_scores(op("order_header"), op("order_line"))
+
+
+def basket_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.basket_pairs(op("order_header"), op("order_line"))
+
+
+def top_customers_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.top_customers_by_year(op("order_header"), op("order_line"))
+
+
+def revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.revenue_running_total(op("order_header"), op("order_line"))
+
+
+def yoy_root_category_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.yoy_root_category_growth(op("order_header"), op("order_line"), op("product"), op("product_category"))
+
+
+def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.payment_mix_monthly(op("order_header"), op("order_line"))
+
+
+def weekend_revenue_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = prepared(spark, raw_dir).warehouse
+    return A.weekend_revenue_share(wh("fact_sales"), wh("dim_date"))
+
+
+def city_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = prepared(spark, raw_dir).warehouse
+    return A.city_revenue(wh("dim_customer"), wh("fact_sales"), wh("fact_rental"))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.approx_distinct_customers_monthly(op("order_header"), op("order_line"))
+
+
+def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.approx_line_value_quantiles(op("order_header"), op("order_line"))
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.approx_top_products(op("order_header"), op("order_line"))
+
+
+def sample_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.sample_monthly_revenue(op("order_header"), op("order_line"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import blank_to_null
+from martkit.operators import hierarchy
 from martkit.operators.dedup import first_per_key
 from martkit.operators.quality import first_failure
 from martkit.plans.rules import (
@@ -126,9 +127,8 @@ def load_category(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
     """Categories: roots before children; a child needs an accepted parent.
 
     A blank parent means a root. Of several rows of one code a root wins.
-    A child whose parent is not accepted is rejected, repeatedly, until
-    every remaining child has an accepted parent. Catalog-sized: the loop
-    runs once per hierarchy level.
+    A category is accepted when its parent chain reaches a root; a child
+    of a rejected parent is rejected too, as is any member of a cycle.
     """
     cols = raw.columns
     clean = raw.withColumn("parent_category_code", blank_to_null("parent_category_code"))
@@ -138,23 +138,20 @@ def load_category(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
     ])
     winners = first_per_key(valid, ["category_code"], [F.col("parent_category_code").isNotNull()])
     winners = _unknown(winners, known, "category_code")
-    pool = winners
-    rejected = []
-    while True:
-        parents = pool.select("category_code")
-        if known is not None:
-            parents = parents.unionByName(known.select("category_code"))
-        keep, drop = _refs_ok(pool, "parent_category_code", parents, "category_code", optional=True)
-        keep, drop = keep.cache(), drop.cache()
-        if drop.isEmpty():
-            break
-        rejected.append(drop)
-        pool = keep
-    accepted = pool.select(*OPERATIONAL["product_category"].fieldNames())
-    lost = [_reject(d.select(*cols), "foreign_key") for d in rejected]
-    q = bad
-    for d in lost:
-        q = q.unionByName(d)
+    # Known categories act as roots of the batch: their subtrees are accepted.
+    tree_nodes = winners.select("category_code", "parent_category_code", "category_name")
+    if known is not None:
+        tree_nodes = tree_nodes.unionByName(
+            known.select("category_code", F.lit(None).cast("string").alias("parent_category_code"),
+                         "category_name")
+        )
+    reachable = hierarchy.resolve(tree_nodes, "category_code", "parent_category_code", "category_name")
+    reached = reachable.select("category_code")
+    accepted = winners.join(reached, "category_code", "left_semi").select(
+        *OPERATIONAL["product_category"].fieldNames()
+    )
+    orphans = winners.join(reached, "category_code", "left_anti")
+    q = bad.unionByName(_reject(orphans.select(*cols), "foreign_key"))
     return LoadResult(accepted, _quarantine(q, "product_category", "category_code", cols))
 
 
