@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution re-plans joins and shuffle
@@ -46,12 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables and checkpoints live under it, so they survive the loss
-    of any executor. A session without the setting is a configuration
-    error: a machine-local temporary folder would not be shared.
+    of any executor. On a cluster a session without the setting is a
+    configuration error, since a machine-local folder would not be shared;
+    only a single-machine ``local`` session gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="martkit-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
