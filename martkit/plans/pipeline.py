@@ -103,16 +103,14 @@ class ShopPipeline:
         snaps = W.valid_goat_snapshots(raw.goat, breeds)
         dim_breed = self.warehouse("dim_breed").select("breed_code", "breed_key")
         path = "warehouse/dim_goat"
-        marker = self.store.get_marker("dim_goat_snapshot")
         if not self.store.exists(path):
             history = W.goat_history(snaps).join(dim_breed, "breed_code")
             keyed = assign_keys(history, "goat_key", ["goat_code", "valid_from"])
             self.store.write_snapshot(path, W.conform(keyed, "dim_goat"))
-            latest = snaps.agg(F.max("snapshot_date")).first()[0]
-            if latest is not None:
-                self.store.put_marker("dim_goat_snapshot", latest.isoformat())
             return
-        merged = dt.date.fromisoformat(marker) if marker else None
+        # Every snapshot after the latest version start changed nothing, so
+        # merging resumes from that day: re-merging it is a no-op.
+        merged = self.warehouse("dim_goat").agg(F.max("valid_from")).first()[0]
         # Snapshot dates are one per period (a handful per year), not per row.
         dates = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
         for day in dates:
@@ -121,10 +119,13 @@ class ShopPipeline:
             dim = self.warehouse("dim_goat")
             snap = snaps.filter(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
             kept, fresh = merge_snapshot(dim, snap, "goat_code", W.GOAT_TRACKED, day, merged)
-            fresh = fresh.join(dim_breed, "breed_code")
-            keyed = assign_keys(fresh, "goat_key", ["goat_code"], start_after=current_max(dim, "goat_key"))
-            self.store.write_snapshot(path, W.conform(kept, "dim_goat").unionByName(W.conform(keyed, "dim_goat")))
-            self.store.put_marker("dim_goat_snapshot", day.isoformat())
+            fresh = fresh.join(dim_breed, "breed_code").checkpoint(eager=True)
+            # Every expired version is followed by a new one, so no new
+            # version means the snapshot changed nothing.
+            if not fresh.isEmpty():
+                keyed = assign_keys(fresh, "goat_key", ["goat_code"], start_after=current_max(dim, "goat_key"))
+                self.store.write_snapshot(
+                    path, W.conform(kept, "dim_goat").unionByName(W.conform(keyed, "dim_goat")))
             merged = day
 
     def refresh(self, raw: RawTables) -> DataFrame:

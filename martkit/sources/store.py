@@ -32,6 +32,7 @@ class _Fs:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_cls(path).getFileSystem(conf)
+        self._io = jvm.org.apache.commons.io.IOUtils
 
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path_cls(path)))
@@ -55,14 +56,7 @@ class _Fs:
             return None
         stream = self._fs.open(p)
         try:
-            chunks = []
-            buf = bytearray(4096)
-            while True:
-                n = stream.read(buf)
-                if n is None or n < 0:
-                    break
-                chunks.append(bytes(buf[:n]))
-            return b"".join(chunks).decode("utf-8")
+            return str(self._io.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
