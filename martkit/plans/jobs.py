@@ -13,9 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.defaults import with_generated
 from martkit.plans import analytics as A
 from martkit.plans import checks as C
 from martkit.plans import reports as R
+from martkit.plans.load import line_total
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
 from martkit.session import checkpoint_root
 from martkit.sources.raw import RawTables
@@ -381,3 +383,25 @@ def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sample_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     op = prepared(spark, raw_dir).operational
     return A.sample_monthly_revenue(op("order_header"), op("order_line"))
+
+
+# -- maintenance ------------------------------------------------------------
+
+def generated_column(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each distinct raw order line with its derived line total (quantity x unit price)."""
+    lines = _raw(spark, raw_dir).order_line.dropDuplicates()
+    return with_generated(lines, "line_total", line_total()).select(
+        "order_line_code", "extracted_at", "quantity", "unit_price", "line_total")
+
+
+def upsert_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loaded orders updated from their latest valid extract, committed as a new snapshot."""
+    pipeline = ShopPipeline(spark, new_run_root(spark, "orders"))
+    raw = _raw(spark, raw_dir)
+    pipeline.load(raw)
+    return pipeline.apply_order_updates(raw.order_header)
+
+
+def write_partitioned_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Facts laid out by year and month; returns rows per written month."""
+    return prepared(spark, raw_dir).publish_partitioned_facts()

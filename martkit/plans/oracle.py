@@ -21,8 +21,13 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete reference statement for job ``name``."""
+    return with_shared((_SQL / f"{name}.sql").read_text())
+
+
+def with_shared(body: str) -> str:
+    """``body`` preceded by the shared definitions of accepted rows."""
     shared = (_SQL / "accepted.sql").read_text()
-    body = (_SQL / f"{name}.sql").read_text().strip()
+    body = body.strip()
     if body.startswith(","):
         return f"WITH RECURSIVE\n{shared}{body}"
     return f"WITH RECURSIVE\n{shared}\n{body}"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.counts import labelled_counts
 from martkit.operators.keys import assign_keys, current_max
+from martkit.operators.merge import update_from_latest
 from martkit.operators.scd2 import merge_snapshot
 from martkit.plans import load as L
 from martkit.plans import reports as R
@@ -36,6 +37,20 @@ class LoadFailed(RuntimeError):
     """The load could not complete; reports must not be published."""
 
 
+def append_keyed(store: TableStore, path: str, table: str, rows: DataFrame, code: str, key: str,
+                 order: list[str]) -> None:
+    """Append rows with unknown ``code`` values to a warehouse table, with new surrogate keys.
+
+    Keys of rows already stored never change; new keys exceed all of them.
+    """
+    existing = store.read(path, WAREHOUSE[table]) if store.exists(path) else None
+    if existing is not None:
+        rows = rows.join(existing.select(code), code, "left_anti")
+    start = current_max(existing, key) if existing is not None else 0
+    keyed = assign_keys(rows, key, order, start_after=start)
+    store.append(path, W.conform(keyed, table))
+
+
 class ShopPipeline:
     """The shop's operational store and warehouse under one root folder."""
 
@@ -88,15 +103,22 @@ class ShopPipeline:
     def audit_operational(self) -> DataFrame:
         return labelled_counts({n: self.operational(n) for n in OPERATIONAL_ORDER})
 
+    def apply_order_updates(self, raw_orders: DataFrame) -> DataFrame:
+        """Take status, payment and total of each loaded order from its latest valid extract.
+
+        Customer and order date stay as loaded; no order is added or
+        removed. The result is committed as a new snapshot, never over the
+        one being read.
+        """
+        valid, _ = L.valid_orders(raw_orders)
+        updated = update_from_latest(self.operational("order_header"), valid, ["order_code"], ["extracted_at"],
+                                     ["status", "payment_method", "total_amount"])
+        self.store.write_snapshot("operational/order_header", updated)
+        return self.operational("order_header")
+
     # -- warehouse ----------------------------------------------------------
     def _append_with_keys(self, table: str, rows: DataFrame, code: str, key: str, order: list[str]) -> None:
-        path = f"warehouse/{table}"
-        existing = self.warehouse(table) if self.store.exists(path) else None
-        if existing is not None:
-            rows = rows.join(existing.select(code), code, "left_anti")
-        start = current_max(existing, key) if existing is not None else 0
-        keyed = assign_keys(rows, key, order, start_after=start)
-        self.store.append(path, W.conform(keyed, table))
+        append_keyed(self.store, f"warehouse/{table}", table, rows, code, key, order)
 
     def _refresh_goats(self, raw: RawTables) -> None:
         breeds = self.operational("breed")
@@ -160,6 +182,29 @@ class ShopPipeline:
     def audit_warehouse(self) -> DataFrame:
         return labelled_counts({n: self.warehouse(n) for n in WAREHOUSE_ORDER})
 
+    def publish_partitioned_facts(self) -> DataFrame:
+        """Lay the facts out by year and month of their date, sorted by customer.
+
+        Readers filtering on ``year_month`` only open matching folders.
+        Rewriting replaces only the months present in the new data.
+        Returns (fact, year_month, rows) for every written month.
+        """
+        calendar = self.warehouse("dim_date").select("date_key", F.date_format("full_date", "yyyy-MM").alias("year_month"))
+        layouts = {
+            "fact_sales": self.warehouse("fact_sales").join(F.broadcast(calendar), "date_key"),
+            "fact_rental": self.warehouse("fact_rental").join(
+                F.broadcast(calendar.withColumnRenamed("date_key", "start_date_key")), "start_date_key"),
+        }
+        counts = []
+        for name, df in layouts.items():
+            path = f"{self.store.root}/published/{name}"
+            (df.repartition("year_month").sortWithinPartitions("customer_key")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year_month").parquet(path))
+            back = self.spark.read.parquet(path)
+            counts.append(back.groupBy(F.lit(name).alias("fact"), "year_month").agg(F.count(F.lit(1)).alias("rows")))
+        return counts[0].unionByName(counts[1])
+
     # -- contract views of the warehouse -------------------------------------
     def dim_goat_view(self) -> DataFrame:
         return self.warehouse("dim_goat").select(
