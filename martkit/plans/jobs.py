@@ -21,6 +21,7 @@ from martkit.plans.load import line_total
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
 from martkit.session import checkpoint_root
 from martkit.sources.raw import RawTables
+from martkit.streaming import jobs as S
 
 _LOCK = threading.Lock()
 _PREPARED: dict[tuple[str, str], str] = {}
@@ -405,3 +406,34 @@ def upsert_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
 def write_partitioned_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Facts laid out by year and month; returns rows per written month."""
     return prepared(spark, raw_dir).publish_partitioned_facts()
+
+
+# -- streams ----------------------------------------------------------------
+
+def stream_order_lines_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.order_lines_dedup(spark, raw_dir, new_run_root(spark, "stream"))
+
+
+def stream_order_status_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.order_status_latest(spark, raw_dir, new_run_root(spark, "stream"))
+
+
+def stream_daily_bookings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.daily_bookings(spark, raw_dir, new_run_root(spark, "stream"))
+
+
+def stream_quarantine_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.quarantine_lines(spark, raw_dir, new_run_root(spark, "stream"))
+
+
+def stream_rental_late_drop(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.rental_weeks_with_watermark(spark, raw_dir, new_run_root(spark, "stream"))
+
+
+def stream_customer_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.customer_changes(spark, raw_dir, new_run_root(spark, "stream"))
+
+
+def stream_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return S.monthly_sales(spark, raw_dir, new_run_root(spark, "stream"), op("customer"), op("goat"), op("product"))
