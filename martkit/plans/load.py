@@ -10,8 +10,9 @@ given the operational table as it stands, only unknown keys are added.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,12 @@ class LoadResult:
 
     accepted: DataFrame
     quarantine: DataFrame
+    persisted: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop intermediate results kept for writing both tables."""
+        for df in self.persisted:
+            df.unpersist()
 
 
 def _nn(*cols: str) -> list[tuple[str, Column]]:
@@ -81,14 +88,28 @@ def _unknown(winners: DataFrame, known: DataFrame | None, key: str) -> DataFrame
     return winners.join(known.select(key), key, "left_anti")
 
 
-def _refs_ok(df: DataFrame, col: str, parents: DataFrame, parent_key: str, optional: bool = False):
-    """Split ``df`` by whether ``col`` names an accepted parent."""
-    codes = parents.select(F.col(parent_key).alias("__ref")).distinct().withColumn("__ok", F.lit(True))
-    joined = df.join(codes, df[col] == codes["__ref"], "left").drop("__ref")
-    ok = F.col("__ok").isNotNull()
-    if optional:
-        ok = ok | F.col(col).isNull()
-    return joined.filter(ok).drop("__ok"), joined.filter(~ok).drop("__ok")
+def _refs_ok(df: DataFrame, refs: list[tuple[str, DataFrame, str, bool]]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split ``df`` by whether every reference names an accepted parent.
+
+    ``refs`` holds (column, parent table, parent key, optional); an
+    optional reference may be NULL. Parent keys are unique (they come from
+    operational tables). All references are tagged in one pass, which is
+    persisted so the accepted and rejected halves share it; it is returned
+    third, for release once both are written.
+    """
+    out, oks = df, []
+    for i, (col, parents, key, optional) in enumerate(refs):
+        codes = parents.select(F.col(key).alias(f"__ref{i}")).withColumn(f"__ok{i}", F.lit(True))
+        out = out.join(codes, out[col] == codes[f"__ref{i}"], "left").drop(f"__ref{i}")
+        ok = F.col(f"__ok{i}").isNotNull()
+        oks.append(ok | F.col(col).isNull() if optional else ok)
+    flag = oks[0]
+    for ok in oks[1:]:
+        flag = flag & ok
+    tagged = out.withColumn("__refs_ok", flag).drop(*[f"__ok{i}" for i in range(len(refs))])
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    return (tagged.filter(F.col("__refs_ok")).drop("__refs_ok"),
+            tagged.filter(~F.col("__refs_ok")).drop("__refs_ok"), tagged)
 
 
 # -- breed ------------------------------------------------------------------
@@ -167,10 +188,10 @@ def load_product(raw: DataFrame, categories: DataFrame, known: DataFrame | None
         ("range", ~(F.col("unit_price") > 0)),
     ])
     winners = _unknown(first_per_key(valid, ["product_code"], ["extracted_at"]), known, "product_code")
-    ok, orphan = _refs_ok(winners, "category_code", categories, "category_code")
+    ok, orphan, kept = _refs_ok(winners, [("category_code", categories, "category_code", False)])
     accepted = ok.select(*OPERATIONAL["product"].fieldNames())
     q = bad.unionByName(_reject(orphan.select(*cols), "foreign_key"))
-    return LoadResult(accepted, _quarantine(q, "product", "product_code", cols))
+    return LoadResult(accepted, _quarantine(q, "product", "product_code", cols), [kept])
 
 
 # -- customer ---------------------------------------------------------------
@@ -200,10 +221,10 @@ def load_customer(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
     judged = winners.join(owner, "email").withColumn(
         "__keep",
         (F.col("__owner.k") == 1) & (F.col("__owner.customer_code") == F.col("customer_code")),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = judged.filter("__keep").select(*OPERATIONAL["customer"].fieldNames())
     lost = _reject(judged.filter(~F.col("__keep")).select(*cols), "unique")
-    return LoadResult(accepted, _quarantine(bad.unionByName(lost), "customer", "customer_code", cols))
+    return LoadResult(accepted, _quarantine(bad.unionByName(lost), "customer", "customer_code", cols), [judged])
 
 
 # -- goat -------------------------------------------------------------------
@@ -226,10 +247,10 @@ def load_goat(raw: DataFrame, breeds: DataFrame, known: DataFrame | None = None)
     cols = raw.columns
     valid, bad = _split(clean_goat(raw), goat_checks())
     winners = _unknown(first_per_key(valid, ["goat_code"], ["snapshot_date"]), known, "goat_code")
-    ok, orphan = _refs_ok(winners, "breed_code", breeds, "breed_code")
+    ok, orphan, kept = _refs_ok(winners, [("breed_code", breeds, "breed_code", False)])
     accepted = ok.select(*OPERATIONAL["goat"].fieldNames())
     q = bad.unionByName(_reject(orphan.select(*cols), "foreign_key"))
-    return LoadResult(accepted, _quarantine(q, "goat", "goat_code", cols))
+    return LoadResult(accepted, _quarantine(q, "goat", "goat_code", cols), [kept])
 
 
 # -- order_header -----------------------------------------------------------
@@ -254,10 +275,10 @@ def load_order_header(raw: DataFrame, customers: DataFrame, known: DataFrame | N
     cols = raw.columns
     valid, bad = valid_orders(raw)
     winners = _unknown(first_per_key(valid, ["order_code"], ["extracted_at"]), known, "order_code")
-    ok, orphan = _refs_ok(winners, "customer_code", customers, "customer_code")
+    ok, orphan, kept = _refs_ok(winners, [("customer_code", customers, "customer_code", False)])
     accepted = ok.select(*OPERATIONAL["order_header"].fieldNames())
     q = bad.unionByName(_reject(orphan.select(*cols), "foreign_key"))
-    return LoadResult(accepted, _quarantine(q, "order_header", "order_code", cols))
+    return LoadResult(accepted, _quarantine(q, "order_header", "order_code", cols), [kept])
 
 
 # -- order_line -------------------------------------------------------------
@@ -291,13 +312,13 @@ def load_order_line(raw: DataFrame, orders: DataFrame, goats: DataFrame, product
     cols = raw.columns
     valid, bad = _split(clean_line(raw), line_checks())
     winners = _unknown(first_per_key(valid, ["order_line_code"], ["extracted_at"]), known, "order_line_code")
-    ok1, no_order = _refs_ok(winners, "order_code", orders, "order_code")
-    ok2, no_goat = _refs_ok(ok1, "goat_code", goats, "goat_code", optional=True)
-    ok3, no_product = _refs_ok(ok2, "product_code", products, "product_code", optional=True)
-    accepted = ok3.withColumn("line_total", line_total()).select(*OPERATIONAL["order_line"].fieldNames())
-    orphans = no_order.select(*cols).unionByName(no_goat.select(*cols)).unionByName(no_product.select(*cols))
+    ok, orphans, kept = _refs_ok(winners, [("order_code", orders, "order_code", False),
+                                     ("goat_code", goats, "goat_code", True),
+                                     ("product_code", products, "product_code", True)])
+    accepted = ok.withColumn("line_total", line_total()).select(*OPERATIONAL["order_line"].fieldNames())
+    orphans = orphans.select(*cols)
     q = bad.unionByName(_reject(orphans, "foreign_key"))
-    return LoadResult(accepted, _quarantine(q, "order_line", "order_line_code", cols))
+    return LoadResult(accepted, _quarantine(q, "order_line", "order_line_code", cols), [kept])
 
 
 # -- rental -----------------------------------------------------------------
@@ -324,12 +345,12 @@ def load_rental(raw: DataFrame, customers: DataFrame, goats: DataFrame,
     cols = raw.columns
     valid, bad = valid_rentals(raw)
     winners = _unknown(first_per_key(valid, ["rental_code"], ["extracted_at"]), known, "rental_code")
-    ok1, no_customer = _refs_ok(winners, "customer_code", customers, "customer_code")
-    ok2, no_goat = _refs_ok(ok1, "goat_code", goats, "goat_code")
-    accepted = ok2.select(*OPERATIONAL["rental"].fieldNames())
-    orphans = no_customer.select(*cols).unionByName(no_goat.select(*cols))
+    ok, orphans, kept = _refs_ok(winners, [("customer_code", customers, "customer_code", False),
+                                     ("goat_code", goats, "goat_code", False)])
+    accepted = ok.select(*OPERATIONAL["rental"].fieldNames())
+    orphans = orphans.select(*cols)
     q = bad.unionByName(_reject(orphans, "foreign_key"))
-    return LoadResult(accepted, _quarantine(q, "rental", "rental_code", cols))
+    return LoadResult(accepted, _quarantine(q, "rental", "rental_code", cols), [kept])
 
 
 def empty_quarantine(spark) -> DataFrame:

@@ -78,6 +78,7 @@ class ShopPipeline:
         if self.store.exists(f"quarantine/{name}"):
             q = q.exceptAll(self.quarantine(name))
         self.store.append(f"quarantine/{name}", q)
+        result.release()
 
     def load(self, raw: RawTables) -> DataFrame:
         """Validate and load the eight raw extracts, parents first; returns the audit."""
