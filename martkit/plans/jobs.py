@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martkit.operators.defaults import with_generated
 from martkit.plans import analytics as A
 from martkit.plans import checks as C
+from martkit.plans import models as M
 from martkit.plans import reports as R
 from martkit.plans.load import line_total
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
@@ -437,3 +438,28 @@ def stream_customer_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     op = prepared(spark, raw_dir).operational
     return S.monthly_sales(spark, raw_dir, new_run_root(spark, "stream"), op("customer"), op("goat"), op("product"))
+
+
+# -- models -----------------------------------------------------------------
+
+def rental_price_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted prices of accepted 2025 bookings; the fitted model is saved with the run."""
+    root = new_run_root(spark, "model")
+    return M.rental_price_model(prepared(spark, raw_dir).operational("rental"), f"{root}/rental_price_model")
+
+
+def rental_cancellation_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cancellation chance of valid 2025 bookings; the fitted model is saved with the run."""
+    root = new_run_root(spark, "model")
+    return M.rental_cancellation_model(_raw(spark, raw_dir).rental, f"{root}/rental_cancellation_model")
+
+
+def monthly_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return M.monthly_demand_forecast(op("order_header"), op("order_line"), op("product"), op("product_category"))
+
+
+def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    root = new_run_root(spark, "model")
+    return M.customer_segments(op("order_header"), op("order_line"), f"{root}/customer_segments")
