@@ -18,6 +18,7 @@ from martkit.plans import analytics as A
 from martkit.plans import checks as C
 from martkit.plans import models as M
 from martkit.plans import reports as R
+from martkit.plans.incremental import DailyLoad
 from martkit.plans.load import line_total
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
 from martkit.session import checkpoint_root
@@ -463,3 +464,8 @@ def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     op = prepared(spark, raw_dir).operational
     root = new_run_root(spark, "model")
     return M.customer_segments(op("order_header"), op("order_line"), f"{root}/customer_segments")
+
+
+def incremental_daily_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All daily batches of the raw extracts, in extraction order, into a fresh store; then counts."""
+    return DailyLoad(spark, new_run_root(spark, "daily")).run(raw_dir)

@@ -81,6 +81,15 @@ def _empty_like(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.createDataFrame([], OPERATIONAL[name])
 
 
+BATCH_DAY = "__batch_day"
+
+
+def _out(df: DataFrame, table: str) -> DataFrame:
+    """The operational columns of ``table``, plus the batch day when the input carries one."""
+    extra = [BATCH_DAY] if BATCH_DAY in df.columns else []
+    return df.select(*OPERATIONAL[table].fieldNames(), *extra)
+
+
 def _unknown(winners: DataFrame, known: DataFrame | None, key: str) -> DataFrame:
     """Winners whose key the operational table does not hold yet."""
     if known is None:
@@ -137,7 +146,7 @@ def load_breed(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
         taken = taken.unionByName(known.select("breed_name", F.lit("").alias("breed_code")))
     owner = taken.groupBy("breed_name").agg(F.min("breed_code").alias("__owner"))
     judged = winners.join(owner, "breed_name").withColumn("__keep", F.col("__owner") == F.col("breed_code"))
-    accepted = judged.filter("__keep").select(*OPERATIONAL["breed"].fieldNames())
+    accepted = _out(judged.filter("__keep"), "breed")
     lost = _reject(judged.filter(~F.col("__keep")).select(*cols), "unique")
     return LoadResult(accepted, _quarantine(bad.unionByName(lost), "breed", "breed_code", cols))
 
@@ -168,9 +177,7 @@ def load_category(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
         )
     reachable = hierarchy.resolve(tree_nodes, "category_code", "parent_category_code", "category_name")
     reached = reachable.select("category_code")
-    accepted = winners.join(reached, "category_code", "left_semi").select(
-        *OPERATIONAL["product_category"].fieldNames()
-    )
+    accepted = _out(winners.join(reached, "category_code", "left_semi"), "product_category")
     orphans = winners.join(reached, "category_code", "left_anti")
     q = bad.unionByName(_reject(orphans.select(*cols), "foreign_key"))
     return LoadResult(accepted, _quarantine(q, "product_category", "category_code", cols))
@@ -189,7 +196,7 @@ def load_product(raw: DataFrame, categories: DataFrame, known: DataFrame | None
     ])
     winners = _unknown(first_per_key(valid, ["product_code"], ["extracted_at"]), known, "product_code")
     ok, orphan, kept = _refs_ok(winners, [("category_code", categories, "category_code", False)])
-    accepted = ok.select(*OPERATIONAL["product"].fieldNames())
+    accepted = _out(ok, "product")
     q = bad.unionByName(_reject(orphan.select(*cols), "foreign_key"))
     return LoadResult(accepted, _quarantine(q, "product", "product_code", cols), [kept])
 
@@ -222,7 +229,7 @@ def load_customer(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
         "__keep",
         (F.col("__owner.k") == 1) & (F.col("__owner.customer_code") == F.col("customer_code")),
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = judged.filter("__keep").select(*OPERATIONAL["customer"].fieldNames())
+    accepted = _out(judged.filter("__keep"), "customer")
     lost = _reject(judged.filter(~F.col("__keep")).select(*cols), "unique")
     return LoadResult(accepted, _quarantine(bad.unionByName(lost), "customer", "customer_code", cols), [judged])
 
@@ -248,7 +255,7 @@ def load_goat(raw: DataFrame, breeds: DataFrame, known: DataFrame | None = None)
     valid, bad = _split(clean_goat(raw), goat_checks())
     winners = _unknown(first_per_key(valid, ["goat_code"], ["snapshot_date"]), known, "goat_code")
     ok, orphan, kept = _refs_ok(winners, [("breed_code", breeds, "breed_code", False)])
-    accepted = ok.select(*OPERATIONAL["goat"].fieldNames())
+    accepted = _out(ok, "goat")
     q = bad.unionByName(_reject(orphan.select(*cols), "foreign_key"))
     return LoadResult(accepted, _quarantine(q, "goat", "goat_code", cols), [kept])
 
@@ -276,7 +283,7 @@ def load_order_header(raw: DataFrame, customers: DataFrame, known: DataFrame | N
     valid, bad = valid_orders(raw)
     winners = _unknown(first_per_key(valid, ["order_code"], ["extracted_at"]), known, "order_code")
     ok, orphan, kept = _refs_ok(winners, [("customer_code", customers, "customer_code", False)])
-    accepted = ok.select(*OPERATIONAL["order_header"].fieldNames())
+    accepted = _out(ok, "order_header")
     q = bad.unionByName(_reject(orphan.select(*cols), "foreign_key"))
     return LoadResult(accepted, _quarantine(q, "order_header", "order_code", cols), [kept])
 
@@ -315,7 +322,7 @@ def load_order_line(raw: DataFrame, orders: DataFrame, goats: DataFrame, product
     ok, orphans, kept = _refs_ok(winners, [("order_code", orders, "order_code", False),
                                      ("goat_code", goats, "goat_code", True),
                                      ("product_code", products, "product_code", True)])
-    accepted = ok.withColumn("line_total", line_total()).select(*OPERATIONAL["order_line"].fieldNames())
+    accepted = _out(ok.withColumn("line_total", line_total()), "order_line")
     orphans = orphans.select(*cols)
     q = bad.unionByName(_reject(orphans, "foreign_key"))
     return LoadResult(accepted, _quarantine(q, "order_line", "order_line_code", cols), [kept])
@@ -347,7 +354,7 @@ def load_rental(raw: DataFrame, customers: DataFrame, goats: DataFrame,
     winners = _unknown(first_per_key(valid, ["rental_code"], ["extracted_at"]), known, "rental_code")
     ok, orphans, kept = _refs_ok(winners, [("customer_code", customers, "customer_code", False),
                                      ("goat_code", goats, "goat_code", False)])
-    accepted = ok.select(*OPERATIONAL["rental"].fieldNames())
+    accepted = _out(ok, "rental")
     orphans = orphans.select(*cols)
     q = bad.unionByName(_reject(orphans, "foreign_key"))
     return LoadResult(accepted, _quarantine(q, "rental", "rental_code", cols), [kept])

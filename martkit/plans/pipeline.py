@@ -72,31 +72,41 @@ class ShopPipeline:
         return self.operational(name) if self.store.exists(f"operational/{name}") else None
 
     # -- load ---------------------------------------------------------------
-    def _commit_load(self, name: str, result: L.LoadResult) -> None:
-        self.store.append(f"operational/{name}", result.accepted)
+    def commit_load(self, name: str, result: L.LoadResult) -> None:
+        """Append a load's accepted rows and new quarantined rows, then release its intermediates."""
+        self.store.append(f"operational/{name}", result.accepted.select(*OPERATIONAL[name].fieldNames()))
         q = result.quarantine
         if self.store.exists(f"quarantine/{name}"):
             q = q.exceptAll(self.quarantine(name))
         self.store.append(f"quarantine/{name}", q)
         result.release()
 
+    def load_step(self, name: str, raw: RawTables) -> L.LoadResult:
+        """Load one operational table from ``raw`` against the tables committed so far."""
+        op, known = self.operational, self._known(name)
+        if name == "breed":
+            return L.load_breed(raw.breed, known)
+        if name == "product_category":
+            return L.load_category(raw.product_category, known)
+        if name == "product":
+            return L.load_product(raw.product, op("product_category"), known)
+        if name == "customer":
+            return L.load_customer(raw.shop_customer, known)
+        if name == "goat":
+            return L.load_goat(raw.goat, op("breed"), known)
+        if name == "order_header":
+            return L.load_order_header(raw.order_header, op("customer"), known)
+        if name == "order_line":
+            return L.load_order_line(raw.order_line, op("order_header"), op("goat"), op("product"), known)
+        if name == "rental":
+            return L.load_rental(raw.rental, op("customer"), op("goat"), known)
+        raise KeyError(name)
+
     def load(self, raw: RawTables) -> DataFrame:
         """Validate and load the eight raw extracts, parents first; returns the audit."""
-        op = self.operational
-        steps = {
-            "breed": lambda: L.load_breed(raw.breed, self._known("breed")),
-            "product_category": lambda: L.load_category(raw.product_category, self._known("product_category")),
-            "product": lambda: L.load_product(raw.product, op("product_category"), self._known("product")),
-            "customer": lambda: L.load_customer(raw.shop_customer, self._known("customer")),
-            "goat": lambda: L.load_goat(raw.goat, op("breed"), self._known("goat")),
-            "order_header": lambda: L.load_order_header(raw.order_header, op("customer"), self._known("order_header")),
-            "order_line": lambda: L.load_order_line(
-                raw.order_line, op("order_header"), op("goat"), op("product"), self._known("order_line")),
-            "rental": lambda: L.load_rental(raw.rental, op("customer"), op("goat"), self._known("rental")),
-        }
         for name in OPERATIONAL_ORDER:
             try:
-                self._commit_load(name, steps[name]())
+                self.commit_load(name, self.load_step(name, raw))
             except Exception as exc:
                 raise LoadFailed(f"loading {name} failed: {exc}") from exc
         return self.audit_operational()

@@ -104,7 +104,12 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        # Each commit is its own root, so partitioned commits keep their partition columns.
+        parts = [reader.option("basePath", p).parquet(p) for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     # -- writing ----------------------------------------------------------
     def _next(self, name: str, kind: str) -> str:

@@ -159,3 +159,25 @@ def test_odd_tables_load_and_report(spark, data_dir, tmp_path):
 def test_entry_style_job_runs(spark, sample_dir):
     df = jobs.sales_rollup(spark, sample_dir)
     assert df.columns == ["year", "quarter", "line_type", "transactions", "units_sold", "revenue", "avg_transaction"]
+
+
+def test_daily_batches_end_where_the_whole_load_ends(spark, sample_dir, tmp_path):
+    import datetime as dt
+
+    from martkit.plans.incremental import DailyLoad
+
+    whole = ShopPipeline(spark, str(tmp_path / "whole"))
+    expect = sorted(map(tuple, whole.load(RawTables(spark, sample_dir)).collect()))
+    daily = DailyLoad(spark, str(tmp_path / "daily"))
+    daily.run(sample_dir, dt.date(2023, 6, 30))
+    assert daily.last_day() == dt.date(2023, 6, 30)
+    got = sorted(map(tuple, daily.run(sample_dir).collect()))
+    assert got == expect
+    assert sorted(map(tuple, daily.run(sample_dir).collect())) == expect
+    lines = daily.accepted_on("order_line")
+    orders = daily.accepted_on("order_header").select(F.col("key").alias("order_code"), F.col("accepted_on").alias("o"))
+    joined = lines.join(daily.pipeline.operational("order_line").select(F.col("order_line_code").alias("key"),
+                                                                         "order_code"), "key").join(orders, "order_code")
+    # A line is never accepted before its order.
+    assert joined.filter(F.col("accepted_on") < F.col("o")).count() == 0
+    assert lines.count() == lines.select("key").distinct().count() == expect[[t for t, _ in expect].index("order_line")][1]
