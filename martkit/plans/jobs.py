@@ -469,3 +469,8 @@ def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
 def incremental_daily_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All daily batches of the raw extracts, in extraction order, into a fresh store; then counts."""
     return DailyLoad(spark, new_run_root(spark, "daily")).run(raw_dir)
+
+
+def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The calendar dimension as stored in the warehouse."""
+    return prepared(spark, raw_dir).warehouse("dim_date")
