@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martkit.functions import blank_to_null
 from martkit.operators import hierarchy
 from martkit.operators.dedup import first_per_key
+from martkit.operators.joins import left_join_nullable
 from martkit.operators.quality import first_failure
 from martkit.plans.rules import (
     EVENT_TYPES,
@@ -77,10 +78,6 @@ def _reject(rows: DataFrame, rule: str) -> DataFrame:
     return rows.withColumn("__rule", F.lit(rule))
 
 
-def _empty_like(df: DataFrame, name: str) -> DataFrame:
-    return df.sparkSession.createDataFrame([], OPERATIONAL[name])
-
-
 BATCH_DAY = "__batch_day"
 
 
@@ -108,8 +105,9 @@ def _refs_ok(df: DataFrame, refs: list[tuple[str, DataFrame, str, bool]]) -> tup
     """
     out, oks = df, []
     for i, (col, parents, key, optional) in enumerate(refs):
-        codes = parents.select(F.col(key).alias(f"__ref{i}")).withColumn(f"__ok{i}", F.lit(True))
-        out = out.join(codes, out[col] == codes[f"__ref{i}"], "left").drop(f"__ref{i}")
+        codes = parents.select(F.col(key).alias(col), F.lit(True).alias(f"__ok{i}"))
+        # NULL references match nothing; they skip the shuffle instead of piling into one task.
+        out = left_join_nullable(out, codes, col)
         ok = F.col(f"__ok{i}").isNotNull()
         oks.append(ok | F.col(col).isNull() if optional else ok)
     flag = oks[0]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.counts import labelled_counts
+from martkit.operators.joins import left_join_nullable
 from martkit.operators.keys import assign_keys, current_max
 from martkit.operators.merge import update_from_latest
 from martkit.operators.scd2 import merge_snapshot
@@ -229,7 +230,9 @@ class ShopPipeline:
         cust = self.warehouse("dim_customer").select("customer_key", "customer_code")
         prod = self.warehouse("dim_product").select("product_key", "product_code")
         goat = self.warehouse("dim_goat").select("goat_key", "goat_code", F.col("valid_from").alias("goat_valid_from"))
-        return f.join(cust, "customer_key").join(prod, "product_key", "left").join(goat, "goat_key", "left").select(
+        named = left_join_nullable(left_join_nullable(f.join(cust, "customer_key"), prod, "product_key"),
+                                   goat, "goat_key")
+        return named.select(
             "order_line_code", "order_code", "date_key", "customer_code", "product_code", "goat_code",
             "goat_valid_from", "line_type", "quantity", "unit_price", "line_total", "payment_method", "order_status",
         )

@@ -20,6 +20,7 @@ from martkit.functions import (
     second_comma_field,
 )
 from martkit.operators import scd2
+from martkit.operators.joins import left_join_nullable
 from martkit.plans.load import _split, clean_goat, goat_checks
 from martkit.sources.schemas import WAREHOUSE
 
@@ -120,10 +121,10 @@ def sales_rows(lines: DataFrame, orders: DataFrame, calendar: DataFrame, dim_cus
     cust = dim_customer.select("customer_code", "customer_key")
     prod = dim_product.select("product_code", "product_key")
     goat = dim_goat.filter("is_current").select("goat_code", "goat_key")
+    # Goat lines have no product and product lines no goat: NULL keys skip those joins.
     fact = (
-        keep.join(cust, "customer_code")
-        .join(prod, "product_code", "left")
-        .join(goat, "goat_code", "left")
+        left_join_nullable(left_join_nullable(keep.join(cust, "customer_code"), prod, "product_code"),
+                           goat, "goat_code")
         .select(
             "order_code", "order_line_code", date_key("order_date").alias("date_key"),
             "customer_key", "product_key", "goat_key",

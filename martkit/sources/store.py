@@ -136,6 +136,14 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def compact(self, name: str, schema: StructType | None = None) -> str:
+        """Commit the current content of ``name`` as one snapshot.
+
+        Readers then open one folder instead of a snapshot plus every
+        append since; older commits stay in place, unread.
+        """
+        return self.write_snapshot(name, self.read(name, schema))
+
     # -- small markers (progress of incremental jobs) ---------------------
     def put_marker(self, name: str, text: str) -> None:
         self._fs.write_text(f"{self.root}/_markers/{name}", text)
