@@ -58,9 +58,10 @@ def status_transitions(raw_orders: DataFrame) -> DataFrame:
 
     Only rows with an exactly valid status count; exact repeats collapse.
     """
-    rows = raw_orders.filter(F.col("status").isin(list(ORDER_STATUSES))).dropDuplicates()
-    # Extracts equal in (order, time) are copies, so the pair orders rows uniquely.
-    rows = rows.select("order_code", "extracted_at", "status").dropDuplicates(["order_code", "extracted_at"])
+    # Extracts equal in (order, time) are copies, so collapsing on that pair
+    # removes exact repeats and leaves rows uniquely ordered within an order.
+    rows = raw_orders.filter(F.col("status").isin(list(ORDER_STATUSES))).select(
+        "order_code", "extracted_at", "status").dropDuplicates(["order_code", "extracted_at"])
     seq = next_in_order(rows, ["order_code"], ["extracted_at"], ["status"])
     return seq.filter(F.col("next_status").isNotNull() & (F.col("next_status") != F.col("status"))).groupBy(
         F.col("status").alias("from_status"), F.col("next_status").alias("to_status")

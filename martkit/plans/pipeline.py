@@ -198,7 +198,8 @@ class ShopPipeline:
         """Lay the facts out by year and month of their date, sorted by customer.
 
         Readers filtering on ``year_month`` only open matching folders.
-        Rewriting replaces only the months present in the new data.
+        Each publication is a new commit of the store, so a reader never
+        sees a half-written layout and nothing earlier is deleted.
         Returns (fact, year_month, rows) for every written month.
         """
         calendar = self.warehouse("dim_date").select("date_key", F.date_format("full_date", "yyyy-MM").alias("year_month"))
@@ -209,11 +210,10 @@ class ShopPipeline:
         }
         counts = []
         for name, df in layouts.items():
-            path = f"{self.store.root}/published/{name}"
-            (df.repartition("year_month").sortWithinPartitions("customer_key")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("year_month").parquet(path))
-            back = self.spark.read.parquet(path)
+            path = f"published/{name}"
+            laid_out = df.repartition("year_month").sortWithinPartitions("customer_key")
+            self.store.write_snapshot(path, laid_out, partition_by=["year_month"])
+            back = self.store.read(path)
             counts.append(back.groupBy(F.lit(name).alias("fact"), "year_month").agg(F.count(F.lit(1)).alias("rows")))
         return counts[0].unionByName(counts[1])
 

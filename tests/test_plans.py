@@ -34,6 +34,17 @@ def test_live_filter_reaches_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<date_key:int,line_type:string,quantity:int,line_total:decimal(12,2),order_status:string>" in plan
 
 
+def test_published_facts_prune_by_month(spark, sample_dir):
+    p = jobs.prepared(spark, sample_dir)
+    months = {r.year_month for r in p.publish_partitioned_facts().collect()}
+    month = sorted(months)[len(months) // 2]
+    df = p.store.read("published/fact_sales").filter(f"year_month = '{month}'")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(year_month" in plan and month in plan
+    assert df.count() == p.warehouse("fact_sales").join(
+        p.warehouse("dim_date").filter(f"date_format(full_date, 'yyyy-MM') = '{month}'"), "date_key").count()
+
+
 def test_order_lines_are_combined_before_the_header_join(spark, sample_dir):
     plan = _plan(jobs.customer_spend(spark, sample_dir))
     # The line table is read with only the columns the per-order sums need.
