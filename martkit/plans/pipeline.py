@@ -217,7 +217,7 @@ class ShopPipeline:
             counts.append(back.groupBy(F.lit(name).alias("fact"), "year_month").agg(F.count(F.lit(1)).alias("rows")))
         return counts[0].unionByName(counts[1])
 
-    # -- contract views of the warehouse -------------------------------------
+    # -- warehouse tables with codes in place of keys ---------------------------
     def dim_goat_view(self) -> DataFrame:
         return self.warehouse("dim_goat").select(
             "goat_code", "breed_code", "name", "birth_date", "gender", "color", "health_status",
