@@ -38,8 +38,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the one with the largest ``order`` values."""
     return _pick(df, keys, order, F.max)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats collapse to one row (NULLs compare equal)."""
-    return df.dropDuplicates()
