@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import hierarchy, quality, scd2
 from martkit.operators.dedup import first_per_key, last_per_key
+from martkit.operators.joins import left_join_nullable
 from martkit.operators.keys import assign_keys
 from martkit.operators.merge import insert_if_absent, update_from_latest
 from martkit.operators.sequences import count_below, next_in_order, top_k_per_group
@@ -96,6 +97,28 @@ def test_top_k_per_group_matches_sort(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_left_join_nullable_spreads_null_keys(spark):
+    rows = [(i, None if i % 10 else f"G{i % 7}") for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, goat string")
+    lookup = spark.createDataFrame([(f"G{i}", i * 10) for i in range(5)], "goat string, w int")
+    got = left_join_nullable(df, lookup, "goat")
+    expect = {i: (g, int(g[1:]) * 10 if g and int(g[1:]) < 5 else None) for i, g in rows}
+    assert {r.id: (r.goat, r.w) for r in got.collect()} == expect
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # 360 NULL keys: no single partition holds most of them.
+    assert max(r["count"] for r in sizes) < 200
+
+
+def test_long_keys_get_negative_sentinels(spark):
+    df = spark.createDataFrame([(1, None), (2, 7)], "id int, k long")
+    lookup = spark.createDataFrame([(7, "x"), (-1, "never")], "k long, v string")
+    assert sorted(map(tuple, left_join_nullable(df, lookup, "k").collect())) == [(1, None, None), (2, 7, "x")]
+
+
 def test_hierarchy_skips_orphans_and_cycles(spark):
     nodes = spark.createDataFrame(
         [("R", None, "Root"), ("A", "R", "Alpha"), ("B", "A", "Beta"), ("X", "MISSING", "Lost"),
