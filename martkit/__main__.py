@@ -51,10 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "daily":
             result = DailyLoad(spark, args.store).run(args.raw, args.through)
         else:
-            pipeline.load(raw)
-            pipeline.refresh(raw)
-            pipeline.publish_reports(REPORT_AS_OF)
-            result = pipeline.audit_warehouse()
+            result = pipeline.nightly(raw, REPORT_AS_OF)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -11,7 +11,6 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martkit.operators.defaults import with_generated
 from martkit.plans import analytics as A
@@ -216,13 +215,7 @@ def nightly_run(spark: SparkSession, raw_dir: str) -> DataFrame:
     any report is written.
     """
     pipeline = ShopPipeline(spark, new_run_root(spark, "nightly"))
-    raw = RawTables(spark, raw_dir)
-    pipeline.load(raw)
-    pipeline.refresh(raw)
-    pipeline.publish_reports(REPORT_AS_OF)
-    return pipeline.report("sales_rollup").orderBy(
-        F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(), F.col("line_type").asc_nulls_last()
-    )
+    return pipeline.nightly(RawTables(spark, raw_dir), REPORT_AS_OF)
 
 
 # -- data quality -----------------------------------------------------------

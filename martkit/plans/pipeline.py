@@ -269,6 +269,18 @@ class ShopPipeline:
                                                wh("dim_product_category")),
         }
 
+    def nightly(self, raw: RawTables, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+        """Load, refresh and publish every report, in that order; returns the sales rollup.
+
+        A failed load raises :class:`LoadFailed` before the warehouse or any
+        report is touched.
+        """
+        self.load(raw)
+        self.refresh(raw)
+        self.publish_reports(as_of)
+        return self.report("sales_rollup").orderBy(
+            F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(), F.col("line_type").asc_nulls_last())
+
     def publish_reports(self, as_of: dt.date = REPORT_AS_OF) -> None:
         """Write every report as a new snapshot under ``reports/``."""
         for name, df in self.reports(as_of).items():

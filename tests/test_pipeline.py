@@ -181,3 +181,17 @@ def test_daily_batches_end_where_the_whole_load_ends(spark, sample_dir, tmp_path
     # A line is never accepted before its order.
     assert joined.filter(F.col("accepted_on") < F.col("o")).count() == 0
     assert lines.count() == lines.select("key").distinct().count() == expect[[t for t, _ in expect].index("order_line")][1]
+
+
+def test_failed_load_publishes_no_report(spark, sample_dir, tmp_path):
+    from martkit.plans.pipeline import LoadFailed
+
+    # A raw folder whose order lines are missing: the load fails part way.
+    broken = tmp_path / "raw"
+    for name in ("breed", "product_category", "product", "shop_customer", "goat", "order_header", "rental"):
+        spark.read.parquet(f"{sample_dir}/{name}.parquet").write.parquet(str(broken / f"{name}.parquet"))
+    p = ShopPipeline(spark, str(tmp_path / "store"))
+    with pytest.raises(LoadFailed):
+        p.nightly(RawTables(spark, str(broken)))
+    assert not p.store.exists("reports/sales_rollup")
+    assert not p.store.exists("warehouse/fact_sales")
