@@ -11,9 +11,9 @@ is accepted on the later of the day of its first valid extract and the
 days its parents were accepted, and the accepted row is always that first
 valid extract (an earlier valid extract of a waiting key would have been
 the one waiting). So any run of batches is one Spark pass per table,
-however many days it covers, and each day's accepted keys are appended as
-that day's partition. A marker records the last processed day; the next
-run starts after it, retrying the keys still waiting.
+however many days it covers, and the accepted keys are appended with
+their acceptance day, in day order. A marker records the last processed
+day; the next run starts after it, retrying the keys still waiting.
 """
 
 from __future__ import annotations
@@ -113,8 +113,10 @@ class DailyLoad:
             # between the two commits is completed by the next one.
             if self.store.exists(f"accepted_on/{table}"):
                 days = days.join(self.accepted_on(table).select("key"), "key", "left_anti")
-            # Each day's newly accepted keys form that day's partition of the append.
-            self.store.append(f"accepted_on/{table}", days, partition_by=["accepted_on"])
+            # One append per run, laid out in day order: each file spans a few days,
+            # so Parquet statistics let a reader of one day skip the rest.
+            days = days.repartitionByRange("accepted_on").sortWithinPartitions("accepted_on", "key")
+            self.store.append(f"accepted_on/{table}", days)
             self.pipeline.commit_load(table, result)
         self.store.put_marker("daily_load", through.isoformat())
         return self.pipeline.audit_operational()
