@@ -195,3 +195,22 @@ def test_failed_load_publishes_no_report(spark, sample_dir, tmp_path):
         p.nightly(RawTables(spark, str(broken)))
     assert not p.store.exists("reports/sales_rollup")
     assert not p.store.exists("warehouse/fact_sales")
+
+
+def test_compaction_keeps_content_in_one_snapshot(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write_snapshot("t", spark.createDataFrame([(1,)], "x int"))
+    for v in (2, 3):
+        store.append("t", spark.createDataFrame([(v,)], "x int"))
+    store.compact("t")
+    assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
+    assert len(store._visible("t")) == 1
+
+
+def test_command_line_runs_a_job_and_a_load(spark, sample_dir, tmp_path, capsys):
+    from martkit.__main__ import main
+
+    assert main(["job", "rental_overlaps", "--raw", sample_dir, "--out", str(tmp_path / "overlaps")]) == 0
+    assert spark.read.parquet(str(tmp_path / "overlaps")).count() == jobs.rental_overlaps(spark, sample_dir).count()
+    assert main(["load", "--raw", sample_dir, "--store", str(tmp_path / "store")]) == 0
+    assert "order_line" in capsys.readouterr().out
