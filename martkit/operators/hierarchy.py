@@ -19,7 +19,7 @@ def resolve(nodes: DataFrame, node: str, parent: str, name: str, sep: str = " >
     level = nodes.filter(F.col(parent).isNull()).select(
         F.col(node).alias("node"), F.col(node).alias("root"),
         F.lit(0).alias("depth"), F.col(name).alias("path"),
-    ).cache()
+    ).checkpoint(eager=True)
     levels = [level]
     children = nodes.filter(F.col(parent).isNotNull()).select(
         F.col(node).alias("__c"), F.col(parent).alias("__p"), F.col(name).alias("__n")
@@ -28,7 +28,9 @@ def resolve(nodes: DataFrame, node: str, parent: str, name: str, sep: str = " >
         nxt = children.join(level, children["__p"] == level["node"]).select(
             F.col("__c").alias("node"), F.col("root"), (F.col("depth") + 1).alias("depth"),
             F.concat(F.col("path"), F.lit(sep), F.col("__n")).alias("path"),
-        ).cache()
+        # Each level is written to the checkpoint folder: the lineage stays one
+        # join long however deep the tree, and nothing stays pinned in memory.
+        ).checkpoint(eager=True)
         if nxt.isEmpty():
             break
         levels.append(nxt)
