@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import exact, mixing, sharding
-from martkit.llm.work import ROW
+from martkit.llm import exact, mixing, neardup, sharding
+from martkit.llm.work import ROW, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of every document."""
     return mixing.mix_report(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its component of documents alike in 80% of their 4-word shingles."""
+    rows = _table(spark, folder, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias(ROW))
+    return neardup.find_near_duplicates(stored(rows), width=4).drop(ROW)
