@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
 #: Documents that one task lines up, and slots that one row unfolds into.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 5_000
 #: Rounds of the permutation; each swaps half of the pairs.
 SHUFFLE_ROUNDS = 24
 
@@ -109,7 +109,8 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = (5, 2, 1), sh
     full = F.floor(F.col("source_size") / block_words)
     shards = max(1, int(sources.agg(F.sum("target")).first()[0] or 0) // (block_words * SHARD_SLOTS))
     key = (F.lit(seed), F.col("s"), F.col("pass"))
-    filled = runs.repartition("s", "pass", "run").select("s", "source_size", "pass", "take", index.alias("i")).select(
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = runs.repartition(tasks, "s", "pass", "run").select("s", "source_size", "pass", "take", index.alias("i")).select(
         "s", "pass",
         F.pmod(F.xxhash64(F.col("i"), *key), F.lit(shards)).alias("shard"),
         F.xxhash64(F.lit("slot"), F.col("i"), *key).alias("slot"),
@@ -119,7 +120,8 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = (5, 2, 1), sh
     )
     begin = F.greatest(F.col("first"), F.col("block") * block_words)
     end = F.least(F.col("first") + F.col("size"), F.col("block") * block_words + F.col("length"))
-    spans = filled.join(pieces, ["s", "block"]).select(
+    # Spark takes unfolded rows for few; both sides grow with the corpus, so neither is broadcast.
+    spans = filled.join(pieces.hint("merge"), ["s", "block"]).select(
         "shard", "slot", ROW, "pass", (begin - F.col("first")).alias("start"), (end - begin).alias("words")
     ).filter("words > 0")
     return docs.join(sources.drop("source"), source == F.col("s")).drop("s", "group"), spans
