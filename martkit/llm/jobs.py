@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import exact, mixing, neardup, sharding
+from martkit.llm import exact, line_rules, mixing, neardup, quality_model, sharding
 from martkit.llm.work import ROW, stored
 
 
@@ -37,3 +37,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its component of documents alike in 80% of their 4-word shingles."""
     rows = _table(spark, folder, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias(ROW))
     return neardup.find_near_duplicates(stored(rows), width=4).drop(ROW)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels that aren't held out."""
+    return quality_model.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text counts, and whether the quality rules keep it."""
+    rows = _table(spark, folder, "documents").select("doc_id", "text", "source", F.monotonically_increasing_id().alias(ROW))
+    return line_rules.judge(stored(rows)).drop(ROW, "common_lines")
