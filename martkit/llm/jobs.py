@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import exact, line_rules, mixing, neardup, quality_model, sharding
+from martkit.llm import exact, line_rules, mixing, neardup, pieces, quality_model, sharding
 from martkit.llm.work import ROW, stored
 
 
@@ -48,3 +48,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text counts, and whether the quality rules keep it."""
     rows = _table(spark, folder, "documents").select("doc_id", "text", "source", F.monotonically_increasing_id().alias(ROW))
     return line_rules.judge(stored(rows)).drop(ROW, "common_lines")
+
+
+def subword_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every document's subword ids; ``model`` defaults to the BPE model in the folder TOKENIZER_DIR."""
+    return pieces.encode_and_check(_table(spark, folder, "documents"), model or pieces.default_model())

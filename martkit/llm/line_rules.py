@@ -1,7 +1,7 @@
 """Quality rules: text statistics, and lines that too many documents of a host share.
 
 Every line is hashed in normalised form. A line that many distinct documents
-of one host have is boilerplate and is removed; a document that loses three quarters
+of one host have is boilerplate and is removed; a document that loses most
 of its words that way is rejected. Copies of one text must not make their
 own lines look common, so documents count as distinct only as far as the
 rest of their text differs.
@@ -24,8 +24,8 @@ from martkit.llm.work import ROW, numbered, stored
 LINE_LIMIT = 20
 #: Share of its words that a document must keep when common lines are gone.
 LEAST_LEFT = 0.25
-#: A document needs this many words, and at most this share of them in repeated windows of 8 words.
-LEAST_WORDS, MOST_REPEATED = 20, 0.3
+#: A document needs this many words, and at most this percentage of them in repeated windows of 8 words.
+LEAST_WORDS, MOST_REPEATED = 20, 30
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\v\f\r"
@@ -102,7 +102,7 @@ def judge(rows: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, l
         F.col("documents") > line_limit).select("host", "line"))
     removed = lines.join(common, ["host", "line"]).groupBy(ROW).agg(
         F.sum("words").alias("lost"), F.collect_list("line").alias("common_lines"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     return profiles.drop("lines", "host").join(removed, ROW, "left").join(rows.select(ROW, "doc_id"), ROW).select(
         ROW, "doc_id", *_COUNTS, failed.alias("base_failed"),
