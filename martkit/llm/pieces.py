@@ -23,13 +23,14 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from martkit.llm.work import ROW, stored
 
 #: Characters of a chunk; texts of up to this length are encoded in one go.
 CHUNK = 16_384
-#: Segmentations of words that a process remembers.
-REMEMBERED = 200_000
+#: Rows that a task holds at a time.
+BATCH_ROWS = 256
 
 _NONE = -np.inf
 _MARK = "▁"
@@ -37,7 +38,6 @@ _MARK = "▁"
 _LITERAL = "\U0010ffff"
 #: The end of a word: where a mark follows another character.
 BOUNDARY = re.compile(f"[^{_MARK}]{_MARK}")
-WORD = re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
 
 
 class Vocabulary:
@@ -65,7 +65,12 @@ class Vocabulary:
         self.bytes = {int(own.id_to_piece(i)[3:5], 16): i for i in range(own.get_piece_size()) if own.is_byte(i)}
         self.spelling = {i: own.id_to_piece(i).replace(_MARK, " ").encode() for i in usable}
         self.spelling |= {i: bytes([b]) for b, i in self.bytes.items()}
-        self.words: dict[str, list[int]] = {}
+        # The library segments whole words by the same scores.
+        same = sentencepiece_model_pb2.ModelProto.FromString(model)
+        same.trainer_spec.model_type = same.trainer_spec.UNIGRAM
+        for piece in same.pieces:
+            piece.score = self.scores.get(piece.piece, piece.score)
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=same.SerializeToString())
 
     def best(self, text: str, start: int, stop: int, entry: int) -> tuple[np.ndarray, list[int]]:
         """Best scores of paths over ``text[start:stop]`` from ``start + entry``, and where each last piece began.
@@ -104,19 +109,11 @@ class Vocabulary:
             [self.ids[p]] if p in self.ids else [self.bytes[b] for b in (_MARK if p == _LITERAL else p).encode()]
             for p in reversed(pieces)))
 
-    def word(self, text: str) -> list[int]:
-        found = self.words.get(text)
-        if found is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            _, back = self.best(text, 0, len(text), 0)
-            found = self.words[text] = self.path(text, 0, back, len(text))
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a marked text."""
-        words = WORD.findall(text) if self.separate else [text]
-        return np.fromiter(chain.from_iterable(map(self.word, words)), np.int32)
+    def encode(self, text: str) -> list[int]:
+        """The ids of a marked text that begins and ends at word boundaries."""
+        if _LITERAL in text:
+            return self.path(text, 0, self.best(text, 0, len(text), 0)[1], len(text))
+        return self.library.encode(text[1:].replace(_MARK, " ")) if text else []
 
     def decode(self, ids: list[int]) -> bytes:
         """The text of some ids, without the space that encoding puts before it."""
@@ -209,17 +206,19 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
     return states
 
 
-def _lists(values: list[np.ndarray], kind: type) -> pa.ListArray:
+def _lists(values: list, kind: type) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, kind), *values]).astype(kind))
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, kind), *values]))
 
 
 def _each(function, kind: type, name: str, *inputs: str):
     """A batch function that replaces ``inputs`` by the list column ``name``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [function(*v) for v in zip(*(batch.column(c).to_pylist() for c in inputs))]
-            yield batch.drop_columns(list(inputs)).append_column(name, _lists(values, kind))
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(start, BATCH_ROWS)
+                values = [np.array(function(*v), kind) for v in zip(*(batch.column(c).to_pylist() for c in inputs))]
+                yield batch.drop_columns(list(inputs)).append_column(name, _lists(values, kind))
     return run
 
 
@@ -269,7 +268,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     data = Path(model).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
             ids = batch.column("ids")
             flat, ends = np.asarray(ids.flatten()).tolist(), (np.asarray(ids.offsets) - ids.offsets[0].as_py()).tolist()
             texts = [_vocabulary(data).decode(flat[a:b]) for a, b in zip(ends, ends[1:])]
