@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import exact, line_rules, mixing, neardup, pieces, quality_model, sharding
+from martkit.llm import exact, line_rules, mixing, neardup, passages, pieces, quality_model, sharding
 from martkit.llm.work import ROW, stored
 
 
@@ -53,3 +53,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def subword_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Every document's subword ids; ``model`` defaults to the BPE model in the folder TOKENIZER_DIR."""
     return pieces.encode_and_check(_table(spark, folder, "documents"), model or pieces.default_model())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 or more words that documents share, in each of them."""
+    rows = _table(spark, folder, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias(ROW))
+    return passages.find_repeats(stored(rows)).drop(ROW)
