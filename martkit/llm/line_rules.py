@@ -66,7 +66,11 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             text = text or b""
             counts.append(text_counts(text))
-            lines = {line_key(x): len(x.split()) for x in text.split(b"\n") if x.strip(_SPACE)}
+            lines: dict[int, int] = {}
+            for line in text.split(b"\n"):
+                if n := len(line.split()):
+                    key = line_key(line)
+                    lines[key] = lines.get(key, 0) + n
             # What else the document says, in one number: its smallest other line.
             low = sorted(lines)[:2]
             keys += lines

@@ -34,7 +34,14 @@ def minimisers(seeds: np.ndarray, width: int) -> np.ndarray:
     if len(seeds) <= width:
         return np.array([len(seeds) - 1 - int(seeds[::-1].argmin())])
     views = np.lib.stride_tricks.sliding_window_view(seeds, width)[:, ::-1]
-    return np.unique(np.arange(len(views)) + width - 1 - views.argmin(axis=1))
+    found = np.unique(np.arange(len(views)) + width - 1 - views.argmin(axis=1))
+    if not (seeds[found[1:]] == seeds[found[:-1]]).any():
+        return found
+    kept = [found[0]]  # the same few words over and over: one place in half a window will do
+    for place in found[1:]:
+        if seeds[place] != seeds[kept[-1]] or place - kept[-1] >= width // 2:
+            kept.append(place)
+    return np.array(kept)
 
 
 def _lowered(text: bytes | None) -> np.ndarray:
@@ -59,7 +66,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words around each repeated minimiser, 4 bytes of hash for each, to the right and to the left."""
     for whole in batches:
         for batch in (whole.slice(i, 64) for i in range(0, whole.num_rows, 64)):
-            rows, seeds, places, right, left = [], [], [], [], []
+            rows, seeds, counts, places, right, left = [], [], [], [], [], []
             for row, text, found in zip(*(batch.column(c).to_pylist() for c in (ROW, "text", "found"))):
                 words = _lowered(text).astype(">u4")
                 back = words[::-1]
@@ -67,12 +74,13 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     place = f["place"]
                     rows.append(row)
                     seeds.append(f["seed"])
+                    counts.append(f["n"])
                     places.append(place)
                     right.append(words[place:place + REACH].tobytes())
                     left.append(back[len(words) - place:len(words) - place + REACH].tobytes())
             yield pa.RecordBatch.from_arrays([
-                pa.array(rows, pa.int64()), pa.array(seeds, pa.int64()), pa.array(places, pa.int32()),
-                pa.array(right, pa.binary()), pa.array(left, pa.binary())], [ROW, "seed", "place", "right", "left"])
+                pa.array(rows, pa.int64()), pa.array(seeds, pa.int64()), pa.array(counts, pa.int64()), pa.array(places, pa.int32()),
+                pa.array(right, pa.binary()), pa.array(left, pa.binary())], [ROW, "seed", "n", "place", "right", "left"])
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -121,13 +129,13 @@ def find_repeats(rows: DataFrame) -> DataFrame:
     # Seeds in two documents or more, counted within tasks first.
     repeated = stored(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.min(ROW).alias("a"), F.max(ROW).alias("b")).filter(
         "a < b").select("seed", "n"))
-    found = stored(seeds.join(repeated, "seed").groupBy(ROW).agg(F.collect_list(F.struct("seed", "place")).alias("found")))
+    found = stored(seeds.join(repeated, "seed").groupBy(ROW).agg(F.collect_list(F.struct("seed", "place", "n")).alias("found")))
     suffixes = with_rows(texts, found).join(found, ROW).mapInArrow(
-        _suffixes, f"{ROW} long, seed long, place int, right binary, left binary")
+        _suffixes, f"{ROW} long, seed long, n long, place int, right binary, left binary")
 
     # Sorted once by what follows and once by what precedes, a suffix stands next to its longest match either way.
     # A seed stays in one slice unless a crowd shares it; then its suffixes spread over slices in sorted order.
-    around = stored(suffixes.join(repeated, "seed"))
+    around = stored(suffixes)
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = None
     for first, second in (("right", "left"), ("left", "right")):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.session import checkpoint_root
@@ -14,18 +14,34 @@ ROW = "__row"
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame) -> DataFrame:
+_made: list[str] = []
+
+
+def stored(df: DataFrame, keep: bool = False) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later passes read the files instead of repeating the work, and a lost
-    executor loses nothing. Columns keep their names and types.
+    executor loses nothing. Columns keep their names and types. ``release``
+    deletes the table, unless it is to ``keep``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/work/{uuid.uuid4().hex}"
+    if not keep:
+        _made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` has made in this process, but for those to keep.
+
+    Call it once all results that read them are written.
+    """
+    while _made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` stored with ``__row``, a number that no two rows share, even equal ones."""
     return stored(df.drop(ROW).withColumn(ROW, F.monotonically_increasing_id()))
