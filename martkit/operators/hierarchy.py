@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve(nodes: DataFrame, node: str, parent: str, name: str, sep: str = " > ",
-            max_levels: int = 1000) -> DataFrame:
+def resolve(nodes: DataFrame, node: str, parent: str, name: str, sep: str = " > ") -> DataFrame:
     """(node, root, depth, path) for every node reachable from a root.
 
     A root has a NULL parent, depth 0 and its own name as path; each level
     below adds one to the depth and appends its name. Nodes whose chain
     never reaches a root (a missing parent or a cycle) are not returned.
     Each level is one join; the loop runs once per level of the deepest
-    chain.
+    chain, and ends by itself, since no cycle is reached from a root.
     """
     level = nodes.filter(F.col(parent).isNull()).select(
         F.col(node).alias("node"), F.col(node).alias("root"),
@@ -24,7 +23,7 @@ def resolve(nodes: DataFrame, node: str, parent: str, name: str, sep: str = " >
     children = nodes.filter(F.col(parent).isNotNull()).select(
         F.col(node).alias("__c"), F.col(parent).alias("__p"), F.col(name).alias("__n")
     )
-    for _ in range(max_levels):
+    while True:
         nxt = children.join(level, children["__p"] == level["node"]).select(
             F.col("__c").alias("node"), F.col("root"), (F.col("depth") + 1).alias("depth"),
             F.concat(F.col("path"), F.lit(sep), F.col("__n")).alias("path"),

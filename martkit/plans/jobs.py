@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a session and a folder of raw extracts.
 
 The first job that needs the warehouse loads and refreshes it once per
-session and input folder, under the session's checkpoint folder; later
-jobs read the committed tables. Every job returns a DataFrame.
+session and state of the input folder, under the session's checkpoint folder;
+later jobs read the committed tables, until an extract is added or replaced. Every job returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from martkit.plans.load import line_total
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
 from martkit.session import checkpoint_root
 from martkit.sources.raw import RawTables
+from martkit.sources.store import folder_state
 from martkit.streaming import jobs as S
 
 _LOCK = threading.Lock()
@@ -35,7 +36,7 @@ def new_run_root(spark: SparkSession, label: str = "run") -> str:
 
 def prepared(spark: SparkSession, raw_dir: str) -> ShopPipeline:
     """The loaded and refreshed warehouse for ``raw_dir`` in this session."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder_state(spark, raw_dir))
     with _LOCK:
         root = _PREPARED.get(key)
         if root is None:
@@ -221,6 +222,7 @@ def nightly_run(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- data quality -----------------------------------------------------------
 
 def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
+    checkpoint_root(spark)  # some jobs checkpoint; a fresh session may not have a folder yet
     return RawTables(spark, raw_dir)
 
 

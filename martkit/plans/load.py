@@ -300,12 +300,13 @@ def line_checks() -> list[tuple[str, Column]]:
         ("item_xor", F.col("goat_code").isNull() == F.col("product_code").isNull()),
         ("range", ~(F.col("quantity") > 0)),
         ("range", ~(F.col("unit_price") > 0)),
+        ("range", line_total().isNull()),
     ]
 
 
 def line_total(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:
-    """Stored line total: quantity times unit price, exact, as decimal(12,2)."""
-    return (F.col(quantity).cast("decimal(10,0)") * F.col(unit_price)).cast("decimal(12,2)")
+    """Stored line total: quantity times unit price, exact, as decimal(12,2); NULL if it doesn't fit."""
+    return (F.col(quantity).cast("decimal(10,0)") * F.col(unit_price)).try_cast("decimal(12,2)")
 
 
 def load_order_line(raw: DataFrame, orders: DataFrame, goats: DataFrame, products: DataFrame,

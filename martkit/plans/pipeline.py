@@ -141,14 +141,22 @@ class ShopPipeline:
             history = W.goat_history(snaps).join(dim_breed, "breed_code")
             keyed = assign_keys(history, "goat_key", ["goat_code", "valid_from"])
             self.store.write_snapshot(path, W.conform(keyed, "dim_goat"))
+            self._remember_goats({r[0] for r in snaps.select("snapshot_date").distinct().collect()})
             return
-        # Every snapshot after the latest version start changed nothing, so
-        # merging resumes from that day: re-merging it is a no-op.
-        merged = self.warehouse("dim_goat").agg(F.max("valid_from")).first()[0]
+        seen = {dt.date.fromisoformat(d) for d in (self.store.get_marker("goat_snapshots") or "").split()}
+        merged = max(seen, default=None) or self.warehouse("dim_goat").agg(F.max("valid_from")).first()[0]
         # Snapshot dates are one per period (a handful per year), not per row.
         dates = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
         for day in dates:
-            if merged is not None and day <= merged:
+            if day in seen or day == merged:
+                continue
+            if merged is not None and day < merged:
+                # Versions after it are already numbered and in use, so a late snapshot is set aside, once.
+                late = raw.goat.filter(F.col("snapshot_date") == F.lit(day))
+                self.store.append("quarantine/dim_goat", L._quarantine(
+                    L._reject(late, "late_snapshot"), "dim_goat", "goat_code", raw.goat.columns))
+                seen.add(day)
+                self._remember_goats(seen)
                 continue
             dim = self.warehouse("dim_goat")
             snap = snaps.filter(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
@@ -161,6 +169,23 @@ class ShopPipeline:
                 self.store.write_snapshot(
                     path, W.conform(kept, "dim_goat").unionByName(W.conform(keyed, "dim_goat")))
             merged = day
+            seen.add(day)
+            self._remember_goats(seen)
+
+    def _remember_goats(self, days: set[dt.date]) -> None:
+        """Keep the dates of the snapshots that were merged or set aside."""
+        self.store.put_marker("goat_snapshots", "\n".join(sorted(d.isoformat() for d in days)))
+
+    def _refresh_bridge(self, rows: DataFrame) -> None:
+        """Append new bridge rows; orders that gained a goat get their weights anew under the same keys."""
+        path, existed = "warehouse/bridge_order_goat", self.store.exists("warehouse/bridge_order_goat")
+        self._append_with_keys("bridge_order_goat", rows, "order_line_code", "bridge_key", ["order_line_code"])
+        if existed:
+            now = rows.select("order_line_code", F.col("weight_factor").alias("weight"))
+            bridge = self.warehouse("bridge_order_goat").join(now, "order_line_code", "left")
+            if not bridge.filter("weight != weight_factor").isEmpty():
+                bridge = bridge.withColumn("weight_factor", F.coalesce("weight", "weight_factor"))
+                self.store.write_snapshot(path, W.conform(bridge, "bridge_order_goat"))
 
     def refresh(self, raw: RawTables) -> DataFrame:
         """Build or extend the warehouse from the operational tables; returns the audit.
@@ -185,8 +210,7 @@ class ShopPipeline:
                                       self.warehouse("dim_customer"), self.warehouse("dim_product"), dim_goat)
         self._append_with_keys("fact_sales", sales, "order_line_code", "sales_key", ["order_line_code"])
         self.store.write_snapshot("violations/fact_sales", outside)
-        self._append_with_keys("bridge_order_goat", W.bridge_rows(op("order_line"), dim_goat),
-                               "order_line_code", "bridge_key", ["order_line_code"])
+        self._refresh_bridge(W.bridge_rows(op("order_line"), dim_goat))
         rentals = W.rental_rows(op("rental"), calendar, self.warehouse("dim_customer"), dim_goat)
         self._append_with_keys("fact_rental", rentals, "rental_code", "rental_key", ["rental_code"])
         return self.audit_warehouse()
@@ -211,7 +235,9 @@ class ShopPipeline:
         counts = []
         for name, df in layouts.items():
             path = f"published/{name}"
-            laid_out = df.repartition("year_month").sortWithinPartitions("customer_key")
+            # Ranges let a large month span several tasks, and each file is sorted by customer.
+            order = ["year_month", "customer_key"]
+            laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
             self.store.write_snapshot(path, laid_out, partition_by=["year_month"])
             back = self.store.read(path)
             counts.append(back.groupBy(F.lit(name).alias("fact"), "year_month").agg(F.count(F.lit(1)).alias("rows")))

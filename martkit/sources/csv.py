@@ -1,6 +1,6 @@
 """Headed CSV exports: read every field as text, then parse it strictly.
 
-Fields bind by position to a declared list of columns. Quotes are '"' and
+Fields bind by position to a declared list of columns, whatever the headings say. Quotes are '"' and
 are doubled inside fields; quoted fields may hold commas and line breaks;
 an empty field is NULL. A row with too many or too few fields is
 rejected, and so is text that does not parse as its column's type.
@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 CORRUPT = "_corrupt_record"
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+TIMESTAMP_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}$"
 
 
 def read_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -36,7 +37,6 @@ def read_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("enforceSchema", False)
         .csv(path)
     )
 
@@ -48,7 +48,8 @@ def _parse(text: Column, dtype) -> Column:
         # A strict pattern: '2020' and '2020-01-05 junk' are not dates.
         return F.try_to_timestamp(text, F.lit(DATE_FORMAT)).cast(DateType())
     if isinstance(dtype, TimestampNTZType):
-        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast(TimestampNTZType())
+        # Never through the session's time zone, which skips an hour in spring.
+        return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast(TimestampNTZType()))
     if isinstance(dtype, BooleanType):
         return F.when(F.lower(text).isin("true", "t", "1"), True).when(F.lower(text).isin("false", "f", "0"), False)
     return text.try_cast(dtype)

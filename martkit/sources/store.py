@@ -21,7 +21,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_COMMIT = re.compile(r"^c(\d{6})-(snapshot|append)$")
+_COMMIT = re.compile(r"^c(\d{6,})-(snapshot|append)$")
 
 
 class _Fs:
@@ -43,6 +43,17 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def state(self, path: str) -> str:
+        """Name, size and time of every file below ``path``: changes when any of them does."""
+        found, folders = [], [self._path_cls(path)]
+        while folders:
+            for s in self._fs.listStatus(folders.pop()):
+                if s.isDirectory():
+                    folders.append(s.getPath())
+                else:
+                    found.append(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}")
+        return "\n".join(sorted(found))
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._path_cls(path), True)
         try:
@@ -61,6 +72,11 @@ class _Fs:
             stream.close()
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Tells whether the files below ``path`` are still the same."""
+    return _Fs(spark, path).state(path)
+
+
 class TableStore:
     """Named Parquet tables under one root folder."""
 

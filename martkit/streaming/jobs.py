@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import month_label, second_comma_field
 from martkit.operators.dedup import first_per_key
+from martkit.operators.joins import left_join_nullable
 from martkit.plans import load as L
 from martkit.plans.rules import ORDER_STATUSES, is_live
 from martkit.sources.schemas import RAW
@@ -176,17 +177,17 @@ def monthly_sales(spark: SparkSession, raw_dir: str, root: str, customers: DataF
     store = TableStore(spark, root)
     contrib = UpsertTable(store, "order_contribution", ["order_code"])
     cust = customers.select(F.col("customer_code").alias("__c")).distinct().withColumn("cust_ok", F.lit(True))
-    goat_ok = goats.select(F.col("goat_code").alias("__g")).distinct().withColumn("goat_ok", F.lit(True))
-    prod_ok = products.select(F.col("product_code").alias("__p")).distinct().withColumn("prod_ok", F.lit(True))
+    goat_ok = goats.select("goat_code").distinct().withColumn("goat_ok", F.lit(True))
+    prod_ok = products.select("product_code").distinct().withColumn("prod_ok", F.lit(True))
 
     heads_valid, _ = L.valid_orders(read_stream(spark, raw_dir, "order_header"))
     heads = heads_valid.join(cust, F.col("customer_code") == F.col("__c"), "left").select(
         "order_code", "order_date", "status", "extracted_at", F.coalesce("cust_ok", F.lit(False)).alias("ok"))
     lines_valid, _ = L._split(L.clean_line(read_stream(spark, raw_dir, "order_line")), L.line_checks())
+    # Most lines have no goat; their NULLs must not meet in one task.
+    checked = left_join_nullable(lines_valid.withColumn("line_total", L.line_total()), goat_ok, "goat_code")
     lines = (
-        lines_valid.withColumn("line_total", L.line_total())
-        .join(goat_ok, F.col("goat_code") == F.col("__g"), "left")
-        .join(prod_ok, F.col("product_code") == F.col("__p"), "left")
+        left_join_nullable(checked, prod_ok, "product_code")
         .select("order_line_code", "order_code", "goat_code", "line_total", "extracted_at",
                 ((F.col("goat_code").isNull() | F.col("goat_ok").isNotNull())
                  & (F.col("product_code").isNull() | F.col("prod_ok").isNotNull())).alias("ok"))
