@@ -10,6 +10,7 @@ is extended to the left and to the right.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from martkit.llm.work import ROW, stored, with_rows
 LEAST_WORDS, SEED = 50, 20
 #: Words kept to each side of a minimiser for sorting and extending; matches of neighbouring minimisers join up.
 REACH = 64
-#: Suffixes with equal first words that stay in one slice of the sorted order.
+#: Suffixes with equal first words that one task may hold together.
 CROWD = 2_000
 
 
@@ -93,14 +94,8 @@ def _common(a: bytes, b: bytes) -> int:
     return int(differ[0]) if len(differ) else n
 
 
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares each suffix of a sorted slice with the nearest ones of other documents, before and after it."""
-    parts = [b for b in batches if b.num_rows]
-    if not parts:
-        return
-    table = pa.Table.from_batches(parts).select([ROW, "seed", "place", "right", "left"])
-    suffixes = list(zip(*(c.to_pylist() for c in table.columns)))
-    spans = []
+def _nearest(suffixes: list[tuple]) -> Iterator[tuple]:
+    """Spans that sorted suffixes share with the nearest ones of other documents, before and after them."""
     for way in (suffixes, suffixes[::-1]):
         last = other = (None, None, 0, b"", b"")
         for suffix in way:
@@ -111,8 +106,24 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if other[1] == seed:
                 before, after = _common(left, other[4]), _common(right, other[3])
                 if before + after >= LEAST_WORDS:
-                    spans.append((row, place - before, place + after, other[0]))
-    yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in spans], pa.int64()) for i in range(4)], [ROW, "start", "stop", "other"])
+                    yield row, place - before, place + after, other[0]
+
+
+def _matches(whole_seeds: bool):
+    """Compares the suffixes of a slice, sorted by one side; by the other one too if the slice holds ``whole_seeds``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts).select([ROW, "seed", "place", "right", "left"])
+        suffixes = list(zip(*(c.to_pylist() for c in table.columns)))
+        spans = set(_nearest(suffixes))
+        if whole_seeds:
+            suffixes.sort(key=itemgetter(1, 4, 3, 0, 2))
+            spans.update(_nearest(suffixes))
+        spans = sorted(spans)
+        yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in spans], pa.int64()) for i in range(4)], [ROW, "start", "stop", "other"])
+    return run
 
 
 def find_repeats(rows: DataFrame) -> DataFrame:
@@ -134,16 +145,17 @@ def find_repeats(rows: DataFrame) -> DataFrame:
         _suffixes, f"{ROW} long, seed long, n long, place int, right binary, left binary")
 
     # Sorted once by what follows and once by what precedes, a suffix stands next to its longest match either way.
-    # A seed stays in one slice unless a crowd shares it; then its suffixes spread over slices in sorted order.
+    # All suffixes of a seed meet in one task, which sorts them both ways. Where a crowd shares a seed, they spread
+    # over slices in sorted order instead, once for each way.
     around = stored(suffixes)
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = None
+    span = f"{ROW} long, start long, stop long, other long"
+    spans = around.filter(F.col("n") <= CROWD).drop("n").repartition(slices, "seed").sortWithinPartitions(
+        "seed", "right", "left", ROW, "place").mapInArrow(_matches(whole_seeds=True), span)
     for first, second in (("right", "left"), ("left", "right")):
-        crowd = F.when(F.col("n") > CROWD, F.concat(first, second))
-        found = around.withColumn("crowd", crowd).repartitionByRange(slices, "seed", "crowd").sortWithinPartitions(
-            "seed", first, second, ROW, "place").drop("crowd", "n").mapInArrow(
-            _matches, f"{ROW} long, start long, stop long, other long")
-        spans = found if spans is None else spans.unionByName(found)
+        order = ["seed", first, second, ROW, "place"]
+        spans = spans.unionByName(around.filter(F.col("n") > CROWD).drop("n").repartitionByRange(
+            slices, *order[:3]).sortWithinPartitions(*order).mapInArrow(_matches(whole_seeds=False), span))
 
     # Overlapping spans of a document become one; their number is bounded by its minimisers.
     order = Window.partitionBy(ROW).orderBy("start", "stop")
