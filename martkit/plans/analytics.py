@@ -19,6 +19,7 @@ from martkit.functions import (
     pct_2dp,
 )
 from martkit.operators import hierarchy
+from martkit.operators.dedup import last_per_key
 from martkit.operators.sequences import count_below, next_in_order, top_k_per_group
 from martkit.plans.reports import order_sales
 from martkit.plans.rules import ORDER_STATUSES, is_live
@@ -221,8 +222,102 @@ def yoy_root_category_growth(orders: DataFrame, lines: DataFrame, products: Data
     )
 
 
+def discount_by_category(orders: DataFrame, lines: DataFrame, products: DataFrame, categories: DataFrame,
+                         price_extracts: DataFrame) -> DataFrame:
+    """Discount on live product lines per root category and year, against the list price of the order date.
+
+    ``price_extracts`` are valid product extracts. The last one up to a day
+    sets that day's list price; the first one also holds for earlier days.
+    """
+    daily = last_per_key(
+        price_extracts.select("product_code", F.to_date("extracted_at").alias("day"), "extracted_at",
+                              F.col("unit_price").alias("list_price")),
+        ["product_code", "day"], ["extracted_at"])
+    by_day = Window.partitionBy("product_code").orderBy("day")
+    prices = daily.select(
+        "product_code", "list_price",
+        F.when(F.lag("day").over(by_day).isNotNull(), F.col("day")).alias("since"),
+        F.lead("day").over(by_day).alias("until"))
+    # One row per product and day meets the prices, however many lines a bestseller has.
+    sold = _live_lines(orders, lines).filter(F.col("product_code").isNotNull()).groupBy("product_code", "order_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum("line_total").alias("sold"))
+    priced = sold.join(prices, "product_code").filter(
+        (F.col("since").isNull() | (F.col("order_date") >= F.col("since")))
+        & (F.col("until").isNull() | (F.col("order_date") < F.col("until"))))
+    roots = products.select("product_code", "category_code").join(
+        category_paths(categories).select("category_code", "root_code"), "category_code")
+    totals = priced.join(roots, "product_code").groupBy("root_code", F.year("order_date").alias("year")).agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.col("units").cast("decimal(20,0)") * F.col("list_price")).cast("decimal(22,2)").alias("list_value"),
+        F.sum("sold").cast("decimal(22,2)").alias("sold_value"))
+    return totals.withColumn("discount_pct", pct_2dp(F.col("list_value") - F.col("sold_value"), "list_value", 38))
+
+
+def revenue_restatement(orders: DataFrame, lines: DataFrame, rentals: DataFrame, order_extracts: DataFrame,
+                        rental_extracts: DataFrame) -> DataFrame:
+    """Monthly revenue by the status as loaded, and by that of the latest valid extract.
+
+    Orders and bookings keep the status they were loaded with, so a later
+    cancellation only shows in the restated figures.
+    """
+    def restated(rows: DataFrame, extracts: DataFrame, code: str, day: str, amount: str, name: str) -> DataFrame:
+        latest = last_per_key(extracts.select(code, "extracted_at", F.col("status").alias("latest")), [code], ["extracted_at"])
+        both = rows.join(latest, code).filter(is_live("status") | is_live("latest"))
+        return both.select(
+            month_label(day).alias("month"),
+            F.when(is_live("status"), F.col(amount)).alias(f"reported_{name}"),
+            F.when(is_live("latest"), F.col(amount)).alias(f"restated_{name}"))
+
+    totals = lines.groupBy("order_code").agg(F.sum("line_total").alias("sales"))
+    sales = restated(orders.join(totals, "order_code"), order_extracts, "order_code", "order_date", "sales", "sales")
+    bookings = restated(rentals, rental_extracts, "rental_code", "rental_date", "rental_price", "rentals")
+    columns = {"reported_sales": 22, "restated_sales": 22, "reported_rentals": 20, "restated_rentals": 20}
+    months = sales.unionByName(bookings, allowMissingColumns=True).groupBy("month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(f"decimal({p},2)").alias(c) for c, p in columns.items()])
+    return months.withColumn("change", (
+        F.col("restated_sales") + F.col("restated_rentals") - F.col("reported_sales") - F.col("reported_rentals")
+    ).cast("decimal(24,2)"))
+
+
+def order_backlog_monthly(order_extracts: DataFrame, first: dt.date = dt.date(2021, 1, 31),
+                          last: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Open orders at each month end from ``first`` to ``last``, by the status known then, with their mean age in days.
+
+    An order is open until an extract says that it is delivered or
+    cancelled. Extracts with an unknown status or without a code are ignored.
+    """
+    day = F.to_date("extracted_at")
+    known = order_extracts.filter(
+        F.col("order_code").isNotNull() & F.col("status").isin(*ORDER_STATUSES) & (day <= F.lit(last)))
+    # The last status of each month, so an order has no more rows than there are months.
+    monthly = known.groupBy("order_code", F.trunc(F.greatest(day, F.lit(first)), "month").alias("month")).agg(
+        F.max_by("status", "extracted_at").alias("status"), F.min(day).alias("day"))
+    by_month = Window.partitionBy("order_code").orderBy("month")
+    spells = monthly.select(
+        "status", "month",
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.trunc(F.lit(last), "month")).alias("until"),
+        F.unix_date(F.min("day").over(Window.partitionBy("order_code"))).alias("placed"))
+    # Equal spells are counted before they are laid out over their months.
+    counted = spells.filter(F.col("status").isin("new", "processing", "shipped")).groupBy("status", "month", "until").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("placed").alias("placed"))
+    ends = counted.select("status", "n", "placed", F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("month"))
+    return ends.groupBy(F.last_day("month").alias("month_end"), "status").agg(
+        F.sum("n").alias("orders"), F.sum("placed").alias("placed")).select(
+        "month_end", "status", "orders",
+        ((F.unix_date("month_end") * F.col("orders") - F.col("placed")) / F.col("orders")).alias("avg_age_days"))
+
+
 # -- rentals ------------------------------------------------------------------
 
+def goats_out_daily(rentals: DataFrame, goats: DataFrame) -> DataFrame:
+    """Goats of each breed that live bookings hold on each day, and how many of them are booked twice or more."""
+    held = rentals.filter(is_live("status")).select(
+        "goat_code", F.explode(F.sequence("rental_date", "return_date")).alias("day"))
+    per_goat = held.groupBy("goat_code", "day").agg(F.count(F.lit(1)).alias("bookings"))
+    return per_goat.join(goats.select("goat_code", "breed_code"), "goat_code").groupBy("day", "breed_code").agg(
+        F.count(F.lit(1)).alias("goats_out"), F.count_if(F.col("bookings") > 1).alias("double_booked"))
+
+
 def rental_overlaps(rentals: DataFrame) -> DataFrame:
     """Pairs of live bookings that hold the same goat on a shared day.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martkit.operators.defaults import with_generated
 from martkit.plans import analytics as A
 from martkit.plans import checks as C
+from martkit.plans import load as L
 from martkit.plans import models as M
 from martkit.plans import reports as R
 from martkit.plans.incremental import DailyLoad
@@ -348,6 +349,27 @@ def yoy_root_category_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.yoy_root_category_growth(op("order_header"), op("order_line"), op("product"), op("product_category"))
 
 
+def discount_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    prices, _ = L.valid_products(_raw(spark, raw_dir).product)
+    return A.discount_by_category(op("order_header"), op("order_line"), op("product"), op("product_category"), prices)
+
+
+def revenue_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op, raw = prepared(spark, raw_dir).operational, _raw(spark, raw_dir)
+    return A.revenue_restatement(op("order_header"), op("order_line"), op("rental"),
+                                 L.valid_orders(raw.order_header)[0], L.valid_rentals(raw.rental)[0])
+
+
+def order_backlog_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return A.order_backlog_monthly(_raw(spark, raw_dir).order_header)
+
+
+def goats_out_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.goats_out_daily(op("rental"), op("goat"))
+
+
 def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     op = prepared(spark, raw_dir).operational
     return A.payment_mix_monthly(op("order_header"), op("order_line"))

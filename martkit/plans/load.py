@@ -183,15 +183,19 @@ def load_category(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
 
 # -- product ----------------------------------------------------------------
 
-def load_product(raw: DataFrame, categories: DataFrame, known: DataFrame | None = None) -> LoadResult:
-    """Products: first extract per code wins; price > 0; category must exist."""
-    cols = raw.columns
-    clean = raw.withColumn("description", blank_to_null("description"))
-    valid, bad = _split(clean, [
+def valid_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw product rows split into valid and invalid (tagged with their rule)."""
+    return _split(raw.withColumn("description", blank_to_null("description")), [
         *_nn("product_code", "category_code", "product_name", "unit_price", "unit"),
         *_len(product_code=20, product_name=150, unit=20),
         ("range", ~(F.col("unit_price") > 0)),
     ])
+
+
+def load_product(raw: DataFrame, categories: DataFrame, known: DataFrame | None = None) -> LoadResult:
+    """Products: first extract per code wins; price > 0; category must exist."""
+    cols = raw.columns
+    valid, bad = valid_products(raw)
     winners = _unknown(first_per_key(valid, ["product_code"], ["extracted_at"]), known, "product_code")
     ok, orphan, kept = _refs_ok(winners, [("category_code", categories, "category_code", False)])
     accepted = _out(ok, "product")
