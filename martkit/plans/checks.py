@@ -6,11 +6,24 @@ rule); ``data_quality_report`` summarizes them all as the load's gate.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators import quality as Q
-from martkit.plans.rules import DOMAINS, FOREIGN_KEYS, LENGTHS, REQUIRED, UNIQUE, ranges, row_rules
+from martkit.plans.rules import (
+    DOMAINS,
+    FOREIGN_KEYS,
+    LENGTHS,
+    REQUIRED,
+    UNIQUE,
+    WAREHOUSE_PRIMARY_KEYS,
+    WAREHOUSE_REFERENCES,
+    WAREHOUSE_UNIQUE,
+    ranges,
+    row_rules,
+)
 from martkit.sources.raw import RAW_TABLES, RawTables
 
 
@@ -94,3 +107,27 @@ def data_quality_report(raw: RawTables) -> DataFrame:
         summary(check_unique(raw), "unique", F.col("codes")),
         summary(pk, "key_conflict", F.col("rows")),
     ])
+
+
+def check_warehouse(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(tbl, rule, col, rows): warehouse rows that break a declared key, unique column or reference.
+
+    ``tables`` has the nine warehouse tables by name. NULL breaks no rule,
+    and a rule that holds has no row. Rows are counted per value before
+    anything is compared, so a frequent value weighs no more than a rare one.
+    """
+    def finding(counts: DataFrame, tbl: str, rule: str, col: str) -> DataFrame:
+        return counts.agg(F.sum("n").alias("rows")).filter("rows > 0").select(
+            F.lit(tbl).alias("tbl"), F.lit(rule).alias("rule"), F.lit(col).alias("col"), "rows")
+
+    def counts(tbl: str, col: str) -> DataFrame:
+        return tables[tbl].filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+    parts = [finding(counts(t, c).filter("n > 1"), t, rule, c)
+             for rule, declared in (("primary_key", WAREHOUSE_PRIMARY_KEYS), ("unique", WAREHOUSE_UNIQUE))
+             for t, c in declared.items()]
+    for t, references in WAREHOUSE_REFERENCES.items():
+        for c, dimension in references.items():
+            keys = tables[dimension].select(F.col(WAREHOUSE_PRIMARY_KEYS[dimension]).alias("value"))
+            parts.append(finding(counts(t, c).join(keys, "value", "left_anti"), t, "foreign_key", c))
+    return _union(parts)

@@ -89,6 +89,27 @@ FOREIGN_KEYS = (
 # Alternate keys: (table, value column, code column)
 UNIQUE = (("breed", "breed_name", "breed_code"), ("shop_customer", "email", "customer_code"))
 
+# Warehouse columns that hold no value twice, and surrogate or date keys with the dimension that holds them.
+WAREHOUSE_PRIMARY_KEYS = {
+    "dim_date": "date_key", "dim_breed": "breed_key", "dim_goat": "goat_key", "dim_customer": "customer_key",
+    "dim_product_category": "category_key", "dim_product": "product_key", "bridge_order_goat": "bridge_key",
+    "fact_sales": "sales_key", "fact_rental": "rental_key",
+}
+WAREHOUSE_UNIQUE = {
+    "dim_date": "full_date", "dim_breed": "breed_code", "dim_customer": "customer_code",
+    "dim_product_category": "category_code", "dim_product": "product_code",
+    "fact_sales": "order_line_code", "fact_rental": "rental_code",
+}
+WAREHOUSE_REFERENCES = {
+    "dim_goat": {"breed_key": "dim_breed"},
+    "dim_product": {"category_key": "dim_product_category"},
+    "bridge_order_goat": {"goat_key": "dim_goat"},
+    "fact_sales": {"date_key": "dim_date", "customer_key": "dim_customer", "product_key": "dim_product",
+                   "goat_key": "dim_goat"},
+    "fact_rental": {"start_date_key": "dim_date", "end_date_key": "dim_date", "customer_key": "dim_customer",
+                    "goat_key": "dim_goat"},
+}
+
 
 def is_live(status: str | Column = "status") -> Column:
     """A sale or booking counts as revenue unless it is cancelled."""
