@@ -6,6 +6,11 @@ of an order stand side by side in it, those with the longest common prefix
 closest. Neighbours become candidates, and so do each region's members with
 its smallest one; crowded regions are also split at greater depth. All
 candidates are confirmed on their full shingle sets before they count.
+
+A large group of edits of one text also holds documents that are similar
+enough only to a few others of the group. A second walk through the forest
+seeks these: it compares whole signatures of documents that stand near each
+other but aren't connected yet.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ ORDERS, DEPTH = 20, 4
 VALUES = ORDERS * DEPTH
 #: Values by which an order is sorted, and members above which a region is split DEPTH values deeper.
 SORTED, CROWDED = 3 * DEPTH, 32
+#: The second walk compares each row with so many before and after it, and takes the most similar ones.
+AROUND, TAKEN = 32, 2
 
 _SEEDS = mixed(np.arange(1, 2 * VALUES + 1, dtype=np.uint64))
 _XOR, _TIMES = _SEEDS[:VALUES, None], _SEEDS[VALUES:, None] | np.uint64(1)
@@ -87,6 +94,31 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(weight.astype(np.int64))], ["a", "b", "weight"])
 
 
+def _unconnected(percent: int):
+    """Candidate pairs of one sorted slice whose ends are in different components."""
+    least = VALUES * (percent - 15) // 100  # an estimate over VALUES values is hardly ever 15 points off
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*last, batch]).combine_chunks()
+            last = rows.slice(max(0, rows.num_rows - AROUND)).to_batches()
+            node, root = (rows.column(c).to_numpy() for c in ("node", "root"))
+            label = np.frombuffer(b"".join(rows.column("label").to_pylist()), np.uint16).reshape(-1, VALUES)
+            alike = np.zeros((len(node), 2 * AROUND), np.int16)
+            for step in range(1, min(AROUND, len(node) - 1) + 1):
+                region = (label[step:, :DEPTH] == label[:-step, :DEPTH]).all(axis=1)
+                at = np.flatnonzero(region & (root[step:] != root[:-step]))
+                alike[at + step, AROUND - step] = alike[at, AROUND + step - 1] = (label[at + step] == label[at]).sum(axis=1)
+            best = np.argsort(-alike, axis=1, kind="stable")[:, :TAKEN]
+            at, nth = np.nonzero(np.take_along_axis(alike, best, axis=1) >= least)
+            place = best[at, nth]
+            other = node[at + place - AROUND + (place >= AROUND)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(node[at], other)), pa.array(np.maximum(node[at], other))], ["a", "b"])
+    return run
+
+
 def _confirmed(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, known = None, None  # of the last right side: pairs that share it follow each other
@@ -119,6 +151,16 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
         F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
 
 
+def _forest(nodes: DataFrame, values: int, *columns: str) -> DataFrame:
+    """``nodes`` once in each order, sorted by the ``values`` signature values from its start on."""
+    turned = F.substring(F.concat("signature", "signature"), F.col("order") * 2 * DEPTH + 1, F.lit(2 * values))
+    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")
+    forest = nodes.select("node", "signature", *columns, orders).select("order", turned.alias("label"), "node", *columns)
+    slices = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["order", "label", "node"]
+    return forest.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+
+
 def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``rows`` (``doc_id, text, __row``): its component of similar documents.
 
@@ -135,12 +177,7 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
     # Equal sets need one place in the forest.
     key = ["set_a", "set_b", "signature"]
     nodes = stored(profiles.filter("n_shingles > 0").groupBy(*key).agg(F.min(ROW).alias("node")))
-    turned = F.substring(F.concat("signature", "signature"), F.col("order") * 2 * DEPTH + 1, F.lit(2 * SORTED))
-    forest = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")).select(
-        "order", turned.alias("label"), "node")
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["order", "label", "node"]
-    candidates = stored(forest.repartitionByRange(slices, *order).sortWithinPartitions(*order).mapInArrow(
+    candidates = stored(_forest(nodes, SORTED).mapInArrow(
         _neighbours, "a long, b long, weight long").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
     # A document's closest candidate usually settles its component; the others are compared if it doesn't.
@@ -150,6 +187,16 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
     links = links.unionByName(_confirm(rest, rows, width, percent))
     roots = connected_components(links)
 
+    # Only documents that have met others can have missed some.
+    met = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    mates = stored(nodes.join(met, "node").join(roots, "node", "left").select(
+        "node", "signature", F.coalesce("root", "node").alias("root")))
+    missed = stored(_forest(mates, VALUES, "root").mapInArrow(_unconnected(percent), "a long, b long").distinct().join(
+        candidates, ["a", "b"], "left_anti"))
+    found = _confirm(missed, rows, width, percent)
+    if not found.isEmpty():
+        roots = connected_components(links.unionByName(found))
+
     placed = profiles.join(nodes, key, "left").join(roots, "node", "left").select(
         ROW, "n_shingles", F.coalesce("root", "node", ROW).alias("component"))
     placed = stored(placed.join(rows.select(ROW, "doc_id"), ROW))

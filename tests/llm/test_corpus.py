@@ -106,6 +106,27 @@ def test_mix(docs, rows):
     assert sum(len(WORD.findall(r.text)) for r in texts.collect()) == sum(r.taken for r in found)
 
 
+def test_no_link_is_lost_among_many_edits_of_one_text(spark):
+    """Edits of one text, most of them too far apart to be linked, made up for this test."""
+    rng, words, texts = random.Random(5), _prose(1, 150).split(), []
+    for i in range(500):
+        edit = list(words)
+        for n, place in enumerate(rng.sample(range(150), rng.randint(2, 9))):
+            edit[place] = f"edit{i}-{n}" if rng.random() < 0.5 else "the"
+        texts.append(" ".join(edit))
+    sets = [{tuple(t.split()[i:i + 4]) for i in range(147)} for t in texts]
+    root = list(range(500))
+    for a, b in combinations(range(500), 2):
+        common = len(sets[a] & sets[b])
+        if root[a] != root[b] and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert len(set(root)) > 20
+    docs = numbered(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = neardup.find_near_duplicates(docs, width=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_permutation(spark):
     from pyspark.sql import functions as F
 
