@@ -12,21 +12,30 @@ days its parents were accepted, and the accepted row is always that first
 valid extract (an earlier valid extract of a waiting key would have been
 the one waiting). So any run of batches is one Spark pass per table,
 however many days it covers, and the accepted keys are appended with
-their acceptance day, in day order. A marker records the last processed
-day; the next run starts after it, retrying the keys still waiting.
+their acceptance day, in day order. The warehouse is refreshed once at the
+end of a run.
+
+A marker records the last processed day. The next run reads only raw rows
+extracted after it, and retries the rows that the quarantine holds for a
+missing parent or a taken name. Breeds and categories carry no date and are
+read whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from martkit.operators.joins import left_join_nullable
 from martkit.plans.load import BATCH_DAY
 from martkit.plans.pipeline import OPERATIONAL_ORDER, ShopPipeline
 from martkit.sources.raw import RawTables
+from martkit.sources.schemas import RAW
 
 # Raw table, operational table, business key and the parents' (column, table).
 TABLES = {
@@ -43,25 +52,56 @@ TABLES = {
 ACCEPTED_ON = StructType([StructField("key", StringType()), StructField("accepted_on", DateType())])
 
 
-def batch_day(raw_name: str, first_day: Column) -> Column:
-    """The daily batch a raw row belongs to."""
-    if raw_name in ("breed", "product_category"):
-        return first_day
-    if raw_name == "goat":
-        return F.col("snapshot_date")
-    return F.to_date("extracted_at")
+UNDATED = ("breed", "product_category")
+
+
+def extraction_column(raw_name: str) -> str:
+    """The column that says when a raw row left the shop system."""
+    return "snapshot_date" if raw_name == "goat" else "extracted_at"
 
 
-class _RawThrough(RawTables):
-    """Raw extracts cut to the batches up to ``through``, each row tagged with its batch day."""
+class _Batches(RawTables):
+    """Raw rows extracted after day ``after`` (None: all), up to and with day ``through``.
 
-    def __init__(self, spark: SparkSession, folder: str, first_day: dt.date, through: dt.date):
+    Rows without an extraction date belong to the first batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, after: dt.date | None, through: dt.date | None):
         super().__init__(spark, folder)
-        self.first_day, self.through = first_day, through
+        self.after, self.through = after, through
+
+    def read(self, name: str) -> DataFrame:
+        df = super().read(name)
+        if name in UNDATED:
+            return df
+        at = F.col(extraction_column(name))
+        midnight_after = lambda day: F.lit(day + dt.timedelta(days=1)).cast(df.schema[extraction_column(name)].dataType)
+        if self.through is not None:
+            before = at < midnight_after(self.through)
+            df = df.filter(before if self.after is not None else before | at.isNull())
+        return df if self.after is None else df.filter(at >= midnight_after(self.after))
+
+    def days(self) -> tuple[dt.date | None, dt.date | None]:
+        """The first and the last day with rows."""
+        day = lambda t: F.to_date(extraction_column(t))
+        spans = [self.read(t).agg(F.min(day(t)).alias("first"), F.max(day(t)).alias("last")) for t in RAW if t not in UNDATED]
+        return tuple(reduce(DataFrame.unionByName, spans).agg(F.min("first"), F.max("last")).first())
+
+
+class _ToLoad(_Batches):
+    """The same rows tagged with their batch day, and those of earlier batches that still wait."""
+
+    def __init__(self, batches: _Batches, waiting: Callable[[str], DataFrame]):
+        super().__init__(batches.spark, batches.folder, batches.after, batches.through)
+        self.waiting = waiting
 
     def read(self, name: str) -> DataFrame:
-        df = super().read(name).withColumn(BATCH_DAY, batch_day(name, F.lit(self.first_day)))
-        return df.filter(F.col(BATCH_DAY) <= F.lit(self.through))
+        df = super().read(name)
+        if name in UNDATED:
+            return df.withColumn(BATCH_DAY, F.lit(None).cast("date"))
+        if self.after is not None:
+            df = df.unionByName(self.waiting(name))
+        return df.withColumn(BATCH_DAY, F.to_date(extraction_column(name)))
 
 
 class DailyLoad:
@@ -76,38 +116,34 @@ class DailyLoad:
         text = self.store.get_marker("daily_load")
         return dt.date.fromisoformat(text.strip()) if text else None
 
-    def _days(self, raw: RawTables) -> tuple[dt.date, dt.date]:
-        spans = [
-            raw.read(t).agg(F.min(batch_day(t, F.lit(None))).alias("lo"), F.max(batch_day(t, F.lit(None))).alias("hi"))
-            for t in ("product", "shop_customer", "goat", "order_header", "order_line", "rental")
-        ]
-        out = spans[0]
-        for s in spans[1:]:
-            out = out.unionByName(s)
-        row = out.agg(F.min("lo"), F.max("hi")).first()
-        return row[0], row[1]
+    def waiting(self, raw_name: str) -> DataFrame:
+        """Raw rows in quarantine that a later batch may still accept."""
+        table = next(t for t in OPERATIONAL_ORDER if TABLES[t][0] == raw_name)
+        held = self.pipeline.quarantine(table).filter(F.col("rule").isin("foreign_key", "unique"))
+        return held.select(F.from_json("raw_row", RAW[raw_name]).alias("row")).select("row.*")
 
     def accepted_on(self, table: str) -> DataFrame:
         return self.store.read(f"accepted_on/{table}", ACCEPTED_ON)
 
     def run(self, raw_folder: str, through: dt.date | None = None) -> DataFrame:
         """Process every batch after the last processed one, up to ``through``; returns the audit."""
-        first_day, last_in_data = self._days(RawTables(self.spark, raw_folder))
-        through = through or last_in_data
         done = self.last_day()
-        if done is not None and through <= done:
+        first, last = _Batches(self.spark, raw_folder, done, through).days()
+        through = through or last
+        if through is None or (done is not None and through <= done):
             return self.pipeline.audit_operational()
-        earliest = first_day if done is None else done + dt.timedelta(days=1)
-        raw = _RawThrough(self.spark, raw_folder, first_day, through)
+        batches = _Batches(self.spark, raw_folder, done, through)
+        raw = _ToLoad(batches, self.waiting)
+        earliest = F.lit(first or through if done is None else done + dt.timedelta(days=1))
         for table in OPERATIONAL_ORDER:
             _, key, parents = TABLES[table]
             result = self.pipeline.load_step(table, raw)
             new = result.accepted
-            day = F.greatest(F.col(BATCH_DAY), F.lit(earliest))
+            day = F.greatest(F.col(BATCH_DAY), earliest)
             for i, (col, parent) in enumerate(parents):
-                p = self.accepted_on(parent).select(F.col("key").alias(f"__k{i}"), F.col("accepted_on").alias(f"__d{i}"))
-                new = new.join(p, new[col] == p[f"__k{i}"], "left")
-                day = F.greatest(day, F.coalesce(F.col(f"__d{i}"), F.lit(earliest)))
+                on = self.accepted_on(parent).select(F.col("key").alias(col), F.col("accepted_on").alias(f"__d{i}"))
+                new = left_join_nullable(new, on, col)
+                day = F.greatest(day, F.col(f"__d{i}"))
             days = new.select(F.col(key).alias("key"), day.alias("accepted_on"))
             # Days are recorded first and insert-if-absent, so a run stopped
             # between the two commits is completed by the next one.
@@ -118,5 +154,6 @@ class DailyLoad:
             days = days.repartitionByRange("accepted_on").sortWithinPartitions("accepted_on", "key")
             self.store.append(f"accepted_on/{table}", days)
             self.pipeline.commit_load(table, result)
+        self.pipeline.refresh(batches)
         self.store.put_marker("daily_load", through.isoformat())
         return self.pipeline.audit_operational()

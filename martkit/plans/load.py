@@ -65,7 +65,7 @@ def _quarantine(rows: DataFrame, tbl: str, key: str, raw_cols: list[str]) -> Dat
         F.lit(tbl).alias("tbl"),
         F.col("__rule").alias("rule"),
         F.col(key).cast("string").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in raw_cols])).alias("raw_row"),
+        F.to_json(F.struct(*[F.col(c) for c in raw_cols if c != BATCH_DAY])).alias("raw_row"),
     )
 
 

@@ -74,12 +74,23 @@ class ShopPipeline:
 
     # -- load ---------------------------------------------------------------
     def commit_load(self, name: str, result: L.LoadResult) -> None:
-        """Append a load's accepted rows and new quarantined rows, then release its intermediates."""
+        """Append a load's accepted rows and new quarantined rows, then release its intermediates.
+
+        Rows that waited in quarantine for a parent leave it once they are accepted.
+        """
         self.store.append(f"operational/{name}", result.accepted.select(*OPERATIONAL[name].fieldNames()))
-        q = result.quarantine
-        if self.store.exists(f"quarantine/{name}"):
-            q = q.exceptAll(self.quarantine(name))
-        self.store.append(f"quarantine/{name}", q)
+        path, q = f"quarantine/{name}", result.quarantine
+        if not self.store.exists(path):
+            self.store.append(path, q)
+        else:
+            held = self.quarantine(name)
+            loaded = self.operational(name).select(
+                F.col(OPERATIONAL[name].names[0]).alias("key"), F.lit("foreign_key").alias("rule"))
+            new = q.exceptAll(held)
+            if held.join(loaded, ["key", "rule"], "left_semi").isEmpty():
+                self.store.append(path, new)
+            else:
+                self.store.write_snapshot(path, held.join(loaded, ["key", "rule"], "left_anti").unionByName(new))
         result.release()
 
     def load_step(self, name: str, raw: RawTables) -> L.LoadResult:

@@ -169,11 +169,18 @@ def test_daily_batches_end_where_the_whole_load_ends(spark, sample_dir, tmp_path
     whole = ShopPipeline(spark, str(tmp_path / "whole"))
     expect = sorted(map(tuple, whole.load(RawTables(spark, sample_dir)).collect()))
     daily = DailyLoad(spark, str(tmp_path / "daily"))
-    daily.run(sample_dir, dt.date(2023, 6, 30))
-    assert daily.last_day() == dt.date(2023, 6, 30)
+    for day in (dt.date(2022, 9, 30), dt.date(2023, 6, 30)):
+        daily.run(sample_dir, day)
+        assert daily.last_day() == day
     got = sorted(map(tuple, daily.run(sample_dir).collect()))
     assert got == expect
     assert sorted(map(tuple, daily.run(sample_dir).collect())) == expect
+    held = lambda p, t: sorted(map(repr, p.quarantine(t).select("rule", "key", "raw_row").collect()))
+    for table in OPERATIONAL_ORDER:
+        assert held(daily.pipeline, table) == held(whole, table)
+        rows = lambda p: sorted(map(repr, p.operational(table).collect()))
+        assert rows(daily.pipeline) == rows(whole)
+    assert daily.pipeline.warehouse("fact_sales").count() > 0
     lines = daily.accepted_on("order_line")
     orders = daily.accepted_on("order_header").select(F.col("key").alias("order_code"), F.col("accepted_on").alias("o"))
     joined = lines.join(daily.pipeline.operational("order_line").select(F.col("order_line_code").alias("key"),
