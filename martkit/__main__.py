@@ -2,6 +2,7 @@
 
     python -m martkit nightly  --raw /data/shop/extracts --store hdfs:///warehouse/shop
     python -m martkit load     --raw ... --store ...
+    python -m martkit load     --raw /data/shop/csv --csv --store ...
     python -m martkit refresh  --raw ... --store ...
     python -m martkit daily    --raw ... --store ... [--through 2025-06-30]
     python -m martkit job customer_spend --raw ... [--out hdfs:///exports/customer_spend]
@@ -20,6 +21,7 @@ from martkit.plans import jobs
 from martkit.plans.incremental import DailyLoad
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
 from martkit.session import build_session
+from martkit.sources.csv import CsvTables
 from martkit.sources.raw import RawTables
 
 
@@ -28,13 +30,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=["nightly", "load", "refresh", "daily", "job"])
     parser.add_argument("name", nargs="?", help="job name, for the 'job' command")
     parser.add_argument("--raw", required=True, help="folder of raw extracts, one <table>.parquet each")
+    parser.add_argument("--csv", action="store_true", help="the extracts are <table>.csv (load, refresh, nightly)")
     parser.add_argument("--store", help="warehouse folder (load, refresh, nightly, daily)")
     parser.add_argument("--out", help="write the job's result here as Parquet instead of showing it")
     parser.add_argument("--through", type=dt.date.fromisoformat, help="last daily batch to load")
     args = parser.parse_args(argv)
 
+    if args.csv and args.command in ("job", "daily"):
+        parser.error("--csv works with load, refresh and nightly")
     spark = build_session(app_name=f"martkit-{args.command}")
-    raw = RawTables(spark, args.raw)
+    raw = (CsvTables if args.csv else RawTables)(spark, args.raw)
     if args.command == "job":
         fn = getattr(jobs, args.name or "", None)
         if fn is None:

@@ -118,7 +118,13 @@ class ShopPipeline:
         """Validate and load the eight raw extracts, parents first; returns the audit."""
         for name in OPERATIONAL_ORDER:
             try:
-                self.commit_load(name, self.load_step(name, raw))
+                result = self.load_step(name, raw)
+                unreadable = raw.unreadable("shop_customer" if name == "customer" else name)
+                if unreadable is not None:
+                    columns = [c for c in unreadable.columns if c != "reason"]
+                    result.quarantine = result.quarantine.unionByName(L._quarantine(
+                        unreadable.withColumnRenamed("reason", "__rule"), name, OPERATIONAL[name].names[0], columns))
+                self.commit_load(name, result)
             except Exception as exc:
                 raise LoadFailed(f"loading {name} failed: {exc}") from exc
         return self.audit_operational()

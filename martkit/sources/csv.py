@@ -8,6 +8,8 @@ rejected, and so is text that does not parse as its column's type.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,6 +21,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from martkit.operators.defaults import apply_defaults
+from martkit.sources.raw import RawTables
+from martkit.sources.schemas import RAW
+
 CORRUPT = "_corrupt_record"
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -78,6 +84,45 @@ def parse_typed(text_rows: DataFrame, schema: StructType) -> tuple[DataFrame, Da
     return good, bad
 
 
+#: Values of columns that an export leaves out.
+DEFAULTS = {
+    "goat": {"health_status": "healthy", "available": True},
+    "product": {"unit": "pcs"},
+    "order_header": {"status": "new"},
+    "order_line": {"quantity": 1},
+    "rental": {"status": "booked"},
+}
+#: Dates that are those of the load where an export leaves them out.
+DATED_TODAY = {"shop_customer": "registration_date", "order_header": "order_date"}
+
+
+class CsvTables(RawTables):
+    """The eight raw extracts as CSV exports, one ``<table>.csv`` file or folder each.
+
+    ``columns`` names the columns of exports that leave some out, in their
+    order; those left out take their defaults, or NULL.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]] | None = None):
+        super().__init__(spark, folder)
+        self.columns = columns or {}
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.csv"
+
+    def _parsed(self, name: str) -> tuple[DataFrame, DataFrame]:
+        schema = StructType([RAW[name][c] for c in self.columns.get(name, RAW[name].names)])
+        return parse_typed(read_text(self.spark, self.path(name), schema.names), schema)
+
+    def read(self, name: str) -> DataFrame:
+        today = {DATED_TODAY[name]: F.current_date()} if name in DATED_TODAY else {}
+        return apply_defaults(self._parsed(name)[0], RAW[name], DEFAULTS.get(name, {}) | today)
+
+    def unreadable(self, name: str) -> DataFrame:
+        """Rows that don't fit their columns, as text, with the ``reason``."""
+        return self._parsed(name)[1]
+
+
 def write_text(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV in the format :func:`read_text` reads."""
     out = df.select(*[
@@ -87,4 +132,5 @@ def write_text(df: DataFrame, path: str) -> None:
         for f in df.schema.fields
     ])
     (out.write.option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').mode("errorifexists").csv(path))

@@ -26,6 +26,10 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(RAW[name]).parquet(self.path(name))
 
+    def unreadable(self, name: str) -> DataFrame | None:
+        """Rows that could not be read as their types, with a ``reason``; None where types are stored."""
+        return None
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW:
             return self.read(name)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from martkit.operators import hierarchy
 from martkit.plans import load as L
 from martkit.plans import warehouse as W
-from martkit.plans.pipeline import ShopPipeline
+from martkit.plans.pipeline import OPERATIONAL_ORDER, ShopPipeline
 from martkit.sources import csv
 from martkit.sources.raw import RawTables
+from martkit.sources.schemas import RAW
 from martkit.sources.store import TableStore
 
 
@@ -47,6 +48,24 @@ def test_csv_columns_bind_by_position(spark, tmp_path):
     assert [r.reason for r in bad.collect()] == ["type:at"]
 
 
+def test_csv_exports_load_like_the_extracts(spark, shop, sample_dir, tmp_path):
+    raw = RawTables(spark, sample_dir)
+    for name in RAW:
+        csv.write_text(raw.read(name), f"{tmp_path}/{name}.csv")
+    (tmp_path / "breed.csv" / "part-made-up.csv").write_text("a,b,c,d,e\nB-short,only two\n")
+    loaded = ShopPipeline(spark, f"{tmp_path}/store")
+    loaded.load(csv.CsvTables(spark, str(tmp_path)))
+    for name in OPERATIONAL_ORDER:
+        assert sorted(map(repr, loaded.operational(name).collect())) == sorted(map(repr, shop.operational(name).collect()))
+    assert [r.key for r in loaded.quarantine("breed").filter("rule = 'field_count'").collect()] == ["B-short"]
+
+
+def test_csv_columns_left_out_take_their_defaults(spark, tmp_path):
+    (tmp_path / "goat.csv").write_text("code,breed\nG1,B1\n")
+    goat = csv.CsvTables(spark, str(tmp_path), {"goat": ["goat_code", "breed_code"]}).goat.first()
+    assert (goat.goat_code, goat.health_status, goat.available, goat.color) == ("G1", "healthy", True, None)
+
+
 @pytest.fixture(scope="module")
 def shop(spark, sample_dir, tmp_path_factory):
     shop = ShopPipeline(spark, str(tmp_path_factory.mktemp("shop")))
