@@ -3,8 +3,8 @@
 Every line is hashed in normalised form. A line that many distinct documents
 of one host have is boilerplate and is removed; a document that loses most
 of its words that way is rejected. Copies of one text must not make their
-own lines look common, so documents count as distinct only as far as the
-rest of their text differs.
+own lines look common, so a line's documents are counted by the hash of their
+whole normalised text.
 """
 
 from __future__ import annotations
@@ -62,27 +62,24 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, ends, keys, words, others = [], [0], [], [], []
+        counts, ends, keys, words, wholes = [], [0], [], [], []
         for text in batch.column("text").to_pylist():
             text = text or b""
             counts.append(text_counts(text))
+            wholes.append(line_key(text))
             lines: dict[int, int] = {}
             for line in text.split(b"\n"):
                 if n := len(line.split()):
                     key = line_key(line)
                     lines[key] = lines.get(key, 0) + n
-            # What else the document says, in one number: its smallest other line.
-            low = sorted(lines)[:2]
             keys += lines
             words += lines.values()
-            others += [(low[1] if len(low) > 1 else 0) if k == low[0] else low[0] for k in lines]
             ends.append(len(keys))
         lines = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array(others, pa.int64()), pa.array(words, pa.int32())],
-            ["line", "other", "words"]))
+            [pa.array(keys, pa.int64()), pa.array(words, pa.int32())], ["line", "words"]))
         columns = [pa.array([c[i] for c in counts], pa.int64()) for i in range(len(_COUNTS))]
-        yield pa.RecordBatch.from_arrays([batch.column(ROW), batch.column("host"), *columns, lines],
-                                         [ROW, "host", *_COUNTS, "lines"])
+        yield pa.RecordBatch.from_arrays([batch.column(ROW), batch.column("host"), pa.array(wholes, pa.int64()), *columns, lines],
+                                         [ROW, "host", "whole", *_COUNTS, "lines"])
 
 
 def judge(rows: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
@@ -95,20 +92,18 @@ def judge(rows: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, l
     """
     texts = rows.select(ROW, F.struct(F.col(host).cast("string").alias("name")).alias("host"),
                         F.col("text").cast("binary").alias("text"))
-    schema = ", ".join([f"{ROW} long, host struct<name: string>", *(f"{c} long" for c in _COUNTS),
-                        "lines array<struct<line: long, other: long, words: int>>"])
+    schema = ", ".join([f"{ROW} long, host struct<name: string>, whole long", *(f"{c} long" for c in _COUNTS),
+                        "lines array<struct<line: long, words: int>>"])
     profiles = stored(texts.mapInArrow(_profile, schema))
-    lines = profiles.select(ROW, "host", F.explode("lines").alias("l")).select(ROW, "host", "l.*")
-    # n documents with n different companions count as n, n copies of one text as one.
-    shared = lines.groupBy("host", "line", "other").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    distinct = F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))
-    common = stored(shared.groupBy("host", "line").agg(distinct.alias("documents")).filter(
-        F.col("documents") > line_limit).select("host", "line"))
+    lines = profiles.select(ROW, "host", "whole", F.explode("lines").alias("l")).select(ROW, "host", "whole", "l.*")
+    # Distinct first, so that the copies and documents of a very common line are spread over all tasks.
+    shared = lines.select("host", "line", "whole").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    common = stored(shared.filter(F.col("documents") > line_limit).select("host", "line"))
     removed = lines.join(common, ["host", "line"]).groupBy(ROW).agg(
         F.sum("words").alias("lost"), F.collect_list("line").alias("common_lines"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    return profiles.drop("lines", "host").join(removed, ROW, "left").join(rows.select(ROW, "doc_id"), ROW).select(
+    return profiles.drop("lines", "host", "whole").join(removed, ROW, "left").join(rows.select(ROW, "doc_id"), ROW).select(
         ROW, "doc_id", *_COUNTS, failed.alias("base_failed"),
         (~failed & (left >= least_left * F.col("n_words"))).alias("kept"), "common_lines")
 

@@ -194,6 +194,20 @@ def test_line_rules(spark):
     assert (counts[102].n_words, counts[102].n_repeat_words, counts[102].word_chars) == (80, 80, 240)
 
 
+def test_lines_are_common_by_the_number_of_different_documents(spark):
+    """Pages with a shared header and footer, and one of them copied many times, made up for this test."""
+    page = lambda i: f"home news sport weather\n{_prose(i, 30)}\n{_prose(i + 1000, 30)}\nall rights reserved by us"
+    few = lambda i: f"seldom used words\n{_prose(i + 2000, 40)}"
+    texts = [page(i) for i in range(21)] + [page(0).upper().replace(" ", "  ")] * 300
+    texts += [few(i) for i in range(20)] + [few(0)] * 50
+    docs = spark.createDataFrame([(i, t, "en", "host", 0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [r.text.lower() for r in line_rules.apply_rules(docs).collect()]
+    assert len(kept) == len(texts)
+    assert not any("weather" in t or "reserved" in t for t in kept)
+    assert sum("seldom used words" in t for t in kept) == 70
+
+
 def test_quality_scores(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir.replace('0.001', '0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{sample_dir.replace('0.001', '0.01')}/labels.parquet")
