@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from martkit.llm.shingles import windows, word_hashes
 from martkit.llm.work import ROW, numbered, stored
 
-#: Distinct documents of a host that may share a line.
-LINE_LIMIT = 20
+#: Distinct documents of a host that may share a line: this share of all it has, but at least so many.
+#: A share treats text of one kind alike in hosts of any size; ordinary short lines stay below it.
+LINE_SHARE, LINE_LIMIT = 0.05, 20
 #: Share of its words that a document must keep when common lines are gone.
 LEAST_LEFT = 0.25
 #: A document needs this many words, and at most this percentage of them in repeated windows of 8 words.
@@ -82,7 +83,8 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [ROW, "host", "whole", *_COUNTS, "lines"])
 
 
-def judge(rows: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
+def judge(rows: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT,
+          line_share: float = LINE_SHARE) -> DataFrame:
     """Per row of ``rows`` (``doc_id, text, __row`` and the ``host`` column): counts and verdicts.
 
     Returns ``__row, doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -98,7 +100,9 @@ def judge(rows: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, l
     lines = profiles.select(ROW, "host", "whole", F.explode("lines").alias("l")).select(ROW, "host", "whole", "l.*")
     # Distinct first, so that the copies and documents of a very common line are spread over all tasks.
     shared = lines.select("host", "line", "whole").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    common = stored(shared.filter(F.col("documents") > line_limit).select("host", "line"))
+    sizes = profiles.select("host", "whole").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("size"))
+    common = stored(shared.filter(F.col("documents") > line_limit).join(sizes, "host").filter(
+        F.col("documents") > line_share * F.col("size")).select("host", "line"))
     removed = lines.join(common, ["host", "line"]).groupBy(ROW).agg(
         F.sum("words").alias("lost"), F.collect_list("line").alias("common_lines"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))

@@ -208,6 +208,18 @@ def test_lines_are_common_by_the_number_of_different_documents(spark):
     assert sum("seldom used words" in t for t in kept) == 70
 
 
+def test_a_larger_corpus_loses_the_same_share_of_lines(spark):
+    """Two hosts of one kind, with a header on every tenth page and a short line on every fortieth."""
+    def page(i):
+        head = "home news sport weather\n" if i % 10 == 0 else "and so on.\n" if i % 40 == 1 else ""
+        return head + _prose(i, 25)
+
+    docs = spark.createDataFrame([(i, page(i), "en", f"host of {n}", 0) for n in (400, 4000) for i in range(n)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = Counter((r.source, r.text.split("\n")[0]) for r in line_rules.apply_rules(docs).collect() if "\n" in r.text)
+    assert kept == {("host of 400", "and so on."): 10, ("host of 4000", "and so on."): 100}
+
+
 def test_quality_scores(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir.replace('0.001', '0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{sample_dir.replace('0.001', '0.01')}/labels.parquet")
