@@ -10,12 +10,15 @@ candidates are confirmed on their full shingle sets before they count.
 A large group of edits of one text also holds documents that are similar
 enough only to a few others of the group. A second walk through the forest
 seeks these: it compares whole signatures of documents that stand near each
-other but aren't connected yet.
+other but aren't connected yet. Where a region holds more documents than the
+walk compares, it is repeated with fresh signatures, and so in new orders,
+until such a walk confirms no new link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +38,19 @@ SORTED, CROWDED = 3 * DEPTH, 32
 #: The second walk compares each row with so many before and after it, and takes the most similar ones.
 AROUND, TAKEN = 32, 2
 
-_SEEDS = mixed(np.arange(1, 2 * VALUES + 1, dtype=np.uint64))
-_XOR, _TIMES = _SEEDS[:VALUES, None], _SEEDS[VALUES:, None] | np.uint64(1)
 
+@cache
+def _seeds(turn: int) -> tuple[np.ndarray, np.ndarray]:
+    seeds = mixed(np.arange(1, 2 * VALUES + 1, dtype=np.uint64) + np.uint64(2 * VALUES * turn))
+    return seeds[:VALUES, None], seeds[VALUES:, None] | np.uint64(1)
 
-def signature(shingles: np.ndarray) -> bytes:
-    """16 bits of the smallest hash under each of ``VALUES`` hash functions."""
+
+def signature(shingles: np.ndarray, turn: int = 0) -> bytes:
+    """16 bits of the smallest hash under each of ``VALUES`` hash functions, others in each ``turn``."""
+    xor, times = _seeds(turn)
     least = np.full(VALUES, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 1024):
-        np.minimum(least, ((shingles[i:i + 1024] ^ _XOR) * _TIMES).min(axis=1), out=least)
+        np.minimum(least, ((shingles[i:i + 1024] ^ xor) * times).min(axis=1), out=least)
     return mixed(least).astype(np.uint16).tobytes()
 
 
@@ -62,6 +69,14 @@ def _profiles(width: int):
     return run
 
 
+def _signatures(width: int, turn: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [signature(shingle_set(t, width), turn) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(ROW), pa.array(found, pa.binary())], ["node", "signature"])
+    return run
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of one sorted slice of the forest."""
     parts = [b for b in batches if b.num_rows]
@@ -95,7 +110,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unconnected(percent: int):
-    """Candidate pairs of one sorted slice whose ends are in different components."""
+    """Candidate pairs of one sorted slice whose ends are in different components.
+
+    A node that wasn't compared with its whole region, or had more candidates
+    than are taken, also comes with a NULL for ``b``.
+    """
     least = VALUES * (percent - 15) // 100  # an estimate over VALUES values is hardly ever 15 points off
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +125,12 @@ def _unconnected(percent: int):
             node, root = (rows.column(c).to_numpy() for c in ("node", "root"))
             label = np.frombuffer(b"".join(rows.column("label").to_pylist()), np.uint16).reshape(-1, VALUES)
             alike = np.zeros((len(node), 2 * AROUND), np.int16)
+            unseen = np.zeros(len(node), bool)
             for step in range(1, min(AROUND, len(node) - 1) + 1):
                 region = (label[step:, :DEPTH] == label[:-step, :DEPTH]).all(axis=1)
+                if step == AROUND:
+                    unseen[step:] |= region
+                    unseen[:-step] |= region
                 at = np.flatnonzero(region & (root[step:] != root[:-step]))
                 alike[at + step, AROUND - step] = alike[at, AROUND + step - 1] = (label[at + step] == label[at]).sum(axis=1)
             best = np.argsort(-alike, axis=1, kind="stable")[:, :TAKEN]
@@ -116,6 +139,8 @@ def _unconnected(percent: int):
             other = node[at + place - AROUND + (place >= AROUND)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.minimum(node[at], other)), pa.array(np.maximum(node[at], other))], ["a", "b"])
+            more = np.unique(node[unseen | ((alike >= least).sum(axis=1) > TAKEN)])
+            yield pa.RecordBatch.from_arrays([pa.array(more), pa.nulls(len(more), pa.int64())], ["a", "b"])
     return run
 
 
@@ -191,11 +216,20 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
     met = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     mates = stored(nodes.join(met, "node").join(roots, "node", "left").select(
         "node", "signature", F.coalesce("root", "node").alias("root")))
-    missed = stored(_forest(mates, VALUES, "root").mapInArrow(_unconnected(percent), "a long, b long").distinct().join(
-        candidates, ["a", "b"], "left_anti"))
-    found = _confirm(missed, rows, width, percent)
-    if not found.isEmpty():
-        roots = connected_components(links.unionByName(found))
+    tried, turn = candidates.select("a", "b"), 0
+    while True:
+        walked = stored(_forest(mates, VALUES, "root").mapInArrow(_unconnected(percent), "a long, b long").distinct())
+        missed = stored(walked.filter("b IS NOT NULL").join(tried, ["a", "b"], "left_anti"))
+        found = _confirm(missed, rows, width, percent)
+        if news := not found.isEmpty():
+            links = links.unionByName(found)
+            roots = connected_components(links)
+        crowd = walked.filter("b IS NULL").select(F.col("a").alias(ROW))
+        if crowd.isEmpty() or (turn and not news):
+            break
+        tried, turn = tried.unionByName(missed), turn + 1
+        fresh = with_rows(text, crowd).mapInArrow(_signatures(width, turn), "node long, signature binary")
+        mates = stored(fresh.join(roots, "node", "left").select("node", "signature", F.coalesce("root", "node").alias("root")))
 
     placed = profiles.join(nodes, key, "left").join(roots, "node", "left").select(
         ROW, "n_shingles", F.coalesce("root", "node", ROW).alias("component"))

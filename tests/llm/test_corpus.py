@@ -127,6 +127,27 @@ def test_no_link_is_lost_among_many_edits_of_one_text(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
+def test_pairs_are_found_among_thousands_of_pages_of_one_template(spark):
+    """Pages that are 0.74 alike, and 150 pairs of them 0.81, made up for this test."""
+    def page(i):
+        shared = 8 if i < 300 else 0
+        own = [f"pair{i // 2}-{n}" for n in range(shared)] + [f"page{i}-{n}" for n in range(26 - shared)]
+        return " ".join([f"template{n}" for n in range(153)] + own)
+
+    texts = [page(i) for i in range(3000)]
+    sets = [_shingles(t, 4) for t in texts]
+    often = {x: n for n, x in enumerate(x for x, count in Counter(x for s in sets for x in s).items() if count > 1)}
+    has = np.zeros((len(sets), len(often)), np.float32)
+    for i, s in enumerate(sets):
+        has[i, [often[x] for x in s if x in often]] = 1
+    common, sizes = has @ has.T, np.array([len(s) for s in sets])
+    links = np.argwhere(np.triu(100 * common >= 80 * (sizes[:, None] + sizes - common), 1)).tolist()
+    assert len(links) == 150
+    docs = numbered(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = neardup.find_near_duplicates(docs, width=4).filter("NOT kept").collect()
+    assert sorted([r.component_id, r.doc_id] for r in found) == links
+
+
 def test_permutation(spark):
     from pyspark.sql import functions as F
 
