@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import exact, line_rules, mixing, neardup, passages, pieces, quality_model, sharding
+from martkit.llm import exact, line_rules, mixing, neardup, passages, pieces, quality_model, sharding, whitening
 from martkit.llm.work import ROW, stored
 
 
@@ -59,3 +59,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 or more words that documents share, in each of them."""
     rows = _table(spark, folder, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias(ROW))
     return passages.find_repeats(stored(rows)).drop(ROW)
+
+
+#: Embedding entries are rounded down to 1/64 and shifted, so that sums over them are exact.
+STEPS, SHIFT = 64, 1_000_000
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the 16 directions of most variance, each scaled to variance 1.
+
+    ``deviation`` is the squared distance from the mean, times the square of
+    the number ``n`` of distinct vectors; NULL if it doesn't fit in a long.
+    """
+    rows = _table(spark, folder, "embeddings").filter(whitening.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * STEPS).cast("long") + SHIFT)
+    rows = rows.select(F.col("vec_id").alias(ROW), steps.alias("vector"))
+    found = whitening.whiten(rows, 16)
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    placed, fit = found
+    sums = F.array(*[F.lit(s).cast("long") for s in fit.sums])
+    off = F.zip_with("vector", sums, lambda x, s: F.lit(fit.n).cast("long") * x - s)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances])
+    return placed.select(F.col(ROW).alias("vec_id"), deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(fit.identity_error).alias("identity_error"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.session import checkpoint_root
@@ -47,6 +47,18 @@ def numbered(df: DataFrame) -> DataFrame:
     return stored(df.drop(ROW).withColumn(ROW, F.monotonically_increasing_id()))
 
 
+def indexed(df: DataFrame) -> DataFrame:
+    """``df`` stored with ``index``, which numbers its rows from 0 without gaps."""
+    rows = numbered(df.drop("index"))
+    task = F.shiftright(ROW, 33)
+    sizes = rows.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("task", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    # One row per task that wrote the table, however many rows that has.
+    return rows.join(F.broadcast(starts), task == F.col("task")).withColumn(
+        "index", F.col("start") + F.col(ROW).bitwiseAND((1 << 33) - 1)).drop("task", "start", ROW)
+
+
 def with_rows(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``df`` whose ``__row`` is in ``keys`` (or isn't, for ``left_anti``).
 
