@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.shingles import windows, word_hashes
-from martkit.llm.work import ROW, numbered, stored
+from martkit.llm.work import ROW, numbered, stored, with_length
 
 #: Distinct documents of a host that may share a line: this share of all it has, but at least so many.
 #: A share treats text of one kind alike in hosts of any size; ordinary short lines stay below it.
@@ -115,7 +115,7 @@ def judge(rows: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, l
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for text, common in zip(batch.column("text").to_pylist(), batch.column("common_lines").to_pylist()):
+        for text, common in zip(batch.column("text").to_pylist(), batch.column("__common").to_pylist()):
             common = set(common)
             texts.append("\n".join(x for x in text.split("\n") if line_key(x.encode()) not in common))
         yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
@@ -124,12 +124,11 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def apply_rules(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """``docs`` without rejected documents and without common lines, in its own columns.
 
-    ``n_chars`` follows the text where lines were removed.
+    ``n_chars``, if there, follows the text where lines were removed.
     """
     rows = numbered(docs)
-    verdicts = stored(judge(rows, host, **limits).filter("kept").select(ROW, "common_lines"))
+    verdicts = stored(judge(rows, host, **limits).filter("kept").select(ROW, F.col("common_lines").alias("__common")))
     kept = rows.join(verdicts, ROW)
-    changed = kept.filter("common_lines IS NOT NULL")
-    cleaned = changed.mapInArrow(_without_lines, changed.schema).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.filter("common_lines IS NULL").unionByName(cleaned).select(*docs.columns)
+    changed = kept.filter("__common IS NOT NULL")
+    cleaned = with_length(changed.mapInArrow(_without_lines, changed.schema), docs)
+    return kept.filter("__common IS NULL").select(*docs.columns).unionByName(cleaned)

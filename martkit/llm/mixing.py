@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.work import ROW, numbered, stored
+from martkit.llm.work import ROW, numbered, stored, with_length
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
@@ -68,27 +68,29 @@ def permuted(index: Column, count: Column, *key: Column) -> Column:
 
 
 def mix(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
-        most: float = 2.0, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Draw the mix of ``docs`` (``doc_id, source, size`` and ``__row``; size in words).
+        most: float = 2.0, block_words: int = BLOCK_WORDS, group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Draw the mix of ``docs`` (``doc_id, source, size, content`` and ``__row``; size in words).
 
     Returns the stored documents with ``source_size`` and ``target``, and the
     spans that the mix takes: ``shard, slot`` (place in the output), ``__row,
     pass, start, words`` (which words of which document; later passes repeat
-    a source). The same input, seed and weights give the same mix. A document
-    without words has no spans; a NULL source is a source of its own.
+    a source). The same documents, seed and weights give the same mix, however
+    they are dealt over files: ``content``, a hash of the text, tells rows with
+    one ``doc_id`` apart. A document without words has no spans; a NULL source
+    is a source of its own.
     """
-    group = F.pmod(F.xxhash64("doc_id", ROW), F.lit(max(1, docs.count() // GROUP_ROWS)))
+    group = F.pmod(F.xxhash64("doc_id", "content"), F.lit(max(1, docs.count() // group_rows)))
     docs = stored(docs.withColumn("group", group))
     source = F.struct(F.col("source").alias("name"))  # equal to itself when the name is NULL
     sources = stored(source_targets(docs, list(weights), share, most).withColumn("s", source))
 
     # Where each document starts in its source's stream: groups first, then documents within a group.
     earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    tagged = docs.filter("size > 0").select(source.alias("s"), "group", "doc_id", ROW, "size")
+    tagged = docs.filter("size > 0").select(source.alias("s"), "group", "doc_id", "content", ROW, "size")
     groups = tagged.groupBy("s", "group").agg(F.sum("size").alias("n")).select(
         "s", "group", F.coalesce(F.sum("n").over(earlier("s").orderBy("group")), F.lit(0)).alias("base")
     )
-    within = F.coalesce(F.sum("size").over(earlier("s", "group").orderBy("doc_id", ROW)), F.lit(0))
+    within = F.coalesce(F.sum("size").over(earlier("s", "group").orderBy("doc_id", "content", ROW)), F.lit(0))
     placed = tagged.withColumn("within", within).join(groups, ["s", "group"]).withColumn(
         "first", F.col("base") + F.col("within"))
     block = lambda word: F.floor(word / block_words)
@@ -124,14 +126,14 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = (5, 2, 1), sh
     spans = filled.join(pieces.hint("merge"), ["s", "block"]).select(
         "shard", "slot", ROW, "pass", (begin - F.col("first")).alias("start"), (end - begin).alias("words")
     ).filter("words > 0")
-    return docs.join(sources.drop("source"), source == F.col("s")).drop("s", "group"), spans
+    return docs.join(sources.drop("source"), source == F.col("s")).drop("s", "group", "content"), spans
 
 
 def mix_report(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
                **options) -> DataFrame:
     """Per row: ``doc_id, size, source_size, target, taken`` (words the mix takes, repeats counted)."""
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                              word_count(F.col(text)).alias("size"), F.monotonically_increasing_id().alias(ROW)))
+                              word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("content"), F.monotonically_increasing_id().alias(ROW)))
     placed, spans = mix(rows, **options)
     taken = spans.groupBy(ROW).agg(F.sum("words").alias("taken"))
     return placed.join(taken, ROW, "left").select(
@@ -143,19 +145,18 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents, in the columns of ``docs``: one row per document and pass.
 
     A pass that takes a whole document repeats its row; one that takes some
-    blocks keeps their words, with single spaces. ``n_chars`` follows the
-    text. A document without words has none to give and drops out.
+    blocks keeps their words, with single spaces. ``n_chars``, if there,
+    follows the text. A document without words has none to give and drops out.
     """
     rows = numbered(docs)
-    sizes = rows.select("doc_id", "source", word_count(F.col("text")).alias("size"), ROW)
+    sizes = rows.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"), ROW)
     _, spans = mix(sizes, **options)
     parts = stored(spans.groupBy(ROW, "pass").agg(
-        F.sum("words").alias("__taken"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("__spans")))
+        F.sum("words").alias("__taken"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("__spans")).drop("pass"))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     cut = F.concat_ws(" ", F.flatten(F.transform(
         "__spans", lambda s: F.slice(F.col("__words"), (s["start"] + 1).cast("int"), s["words"].cast("int")))))
     taken = rows.join(parts, ROW).withColumn("__size", word_count(F.col("text"))).withColumn(
         "__words", F.when(F.col("__taken") < F.col("__size"), words))
     text = F.when(F.col("__taken") < F.col("__size"), cut).otherwise(F.col("text"))
-    return taken.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
-                                                     ).select(*docs.columns)
+    return with_length(taken.withColumn("text", text), docs)

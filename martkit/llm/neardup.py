@@ -208,9 +208,9 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
     # A document's closest candidate usually settles its component; the others are compared if it doesn't.
     closest = candidates.groupBy("b").agg(F.max_by("a", F.struct("weight", -F.col("a"))).alias("a"))
     links = _confirm(stored(closest), rows, width, percent)
-    rest = stored(_apart(candidates, connected_components(links)))
-    links = links.unionByName(_confirm(rest, rows, width, percent))
     roots = connected_components(links)
+    rest = stored(_apart(candidates, roots))
+    roots = connected_components(_confirm(rest, rows, width, percent), roots)
 
     # Only documents that have met others can have missed some.
     met = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -222,8 +222,7 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
         missed = stored(walked.filter("b IS NOT NULL").join(tried, ["a", "b"], "left_anti"))
         found = _confirm(missed, rows, width, percent)
         if news := not found.isEmpty():
-            links = links.unionByName(found)
-            roots = connected_components(links)
+            roots = connected_components(found, roots)
         crowd = walked.filter("b IS NULL").select(F.col("a").alias(ROW))
         if crowd.isEmpty() or (turn and not news):
             break

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,32 +18,45 @@ ROW = "__row"
 BROADCAST_ROWS = 1_000_000
 
 
-_made: list[str] = []
+#: The list that takes the paths of tables which ``stored`` makes, while ``tables_in`` is open.
+_listed: ContextVar[list[str] | None] = ContextVar("listed", default=None)
 
 
-def stored(df: DataFrame, keep: bool = False) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later passes read the files instead of repeating the work, and a lost
-    executor loses nothing. Columns keep their names and types. ``release``
-    deletes the table, unless it is to ``keep``.
+    executor loses nothing. Columns keep their names and types.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/work/{uuid.uuid4().hex}"
-    if not keep:
-        _made.append(path)
+    if (listed := _listed.get()) is not None:
+        listed.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Delete the tables that ``stored`` has made in this process, but for those to keep.
+@contextmanager
+def tables_in(made: list[str]) -> Iterator[None]:
+    """While open, ``made`` takes the path of each table that ``stored`` makes."""
+    before = _listed.set(made)
+    try:
+        yield
+    finally:
+        _listed.reset(before)
 
-    Call it once all results that read them are written.
+
+def release(spark: SparkSession, made: list[str]) -> None:
+    """Delete the tables in ``made``, once all results that read them are written.
+
+    Spark drops broadcast tables only when the driver's references to them
+    are collected, so that is done too.
     """
-    while _made:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+    while made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(made.pop())
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def numbered(df: DataFrame) -> DataFrame:
@@ -69,3 +86,10 @@ def with_rows(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFra
     keys = keys.select(ROW)
     small = keys.count() <= BROADCAST_ROWS
     return df.join(F.broadcast(keys) if small else keys, ROW, how)
+
+
+def with_length(changed: DataFrame, like: DataFrame) -> DataFrame:
+    """``changed`` in the columns of ``like``; ``n_chars``, if it is one, is that of the text now."""
+    if "n_chars" in like.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(like.schema["n_chars"].dataType))
+    return changed.select(*like.columns)

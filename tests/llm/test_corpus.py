@@ -270,3 +270,25 @@ def test_empty_tables(docs):
     from pyspark.sql import functions as F
 
     assert sharding.shard_by_bytes(none, F.octet_length("text")).count() == 0
+
+
+def test_the_mix_does_not_depend_on_the_files(spark):
+    rows = [(i, _prose(i, 5 + i % 40), f"s{i % 3}") for i in range(400)] + [(7, _prose(900, 30), "s1"), (None, _prose(901, 30), "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = [Counter(map(tuple, mixing.mix_report(docs.repartition(n), group_rows=20, block_words=16).collect())) for n in (1, 5)]
+    assert taken[0] == taken[1]
+
+
+def test_extra_columns_named_like_inner_ones(spark):
+    rows = [(i, f"{_prose(i, 40)}\na line that all have", "s", "c", "p") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, common_lines string, pass string")
+    cleaned = line_rules.apply_rules(docs).collect()
+    assert len(cleaned) == 60 and not any("that all have" in r.text for r in cleaned)
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {r["pass"] for r in mixed.collect()} == {"p"}
+
+
+def test_components_take_further_links(spark):
+    links = lambda pairs: spark.createDataFrame(pairs, "a long, b long")
+    roots = connected_components(links([(1, 2), (3, 4), (5, 6)]))
+    assert dict(map(tuple, connected_components(links([(2, 4), (7, 8), (1, 2)]), roots).collect())) == {2: 1, 3: 1, 4: 1, 6: 5, 8: 7}
