@@ -6,40 +6,54 @@ deletes the tables that the stage before it has worked with.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.llm import exact, line_rules, mixing, neardup, pieces
-from martkit.llm.work import release, stored
+from martkit.llm.work import release, stored, tables_in
+
+#: Work tables of the latest stage.
+_made: list[str] = []
+
+
+@contextmanager
+def _fresh_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the work tables of the stage before, and lists those of this one."""
+    release(spark, _made)
+    with tables_in(_made):
+        yield
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects poor texts, and removes lines that many documents of a source share."""
-    release(spark)
-    return line_rules.apply_rules(docs)
+    with _fresh_tables(spark):
+        return line_rules.apply_rules(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each text."""
-    release(spark)
-    return exact.drop_exact_duplicates(docs)
+    with _fresh_tables(spark):
+        return exact.drop_exact_duplicates(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares 80% of its 5-word shingles."""
-    release(spark)
-    return neardup.drop_near_duplicates(docs)
+    with _fresh_tables(spark):
+        return neardup.drop_near_duplicates(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Brings the sources to their target weights, by leaving out or repeating blocks of words."""
-    release(spark)
-    return mixing.mixed_documents(docs)
+    with _fresh_tables(spark):
+        return mixing.mixed_documents(docs)
 
 
 def subword_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encodes every text, and checks that it decodes to the same."""
-    release(spark)
-    return pieces.encode_and_check(docs, pieces.default_model())
+    with _fresh_tables(spark):
+        return pieces.encode_and_check(docs, pieces.default_model())
 
 
 STAGES = [
@@ -55,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in ``sf_dir``; each is written and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), keep=True)
+        docs = stored(stage(spark, docs, sf_dir))
     return docs
