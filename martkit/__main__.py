@@ -19,7 +19,7 @@ import sys
 
 from martkit.plans import jobs
 from martkit.plans.incremental import DailyLoad
-from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
+from martkit.plans.pipeline import ShopPipeline
 from martkit.session import build_session
 from martkit.sources.csv import CsvTables
 from martkit.sources.raw import RawTables
@@ -34,12 +34,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--store", help="warehouse folder (load, refresh, nightly, daily)")
     parser.add_argument("--out", help="write the job's result here as Parquet instead of showing it")
     parser.add_argument("--through", type=dt.date.fromisoformat, help="last daily batch to load")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(),
+                        help="the day that reports and dates left out of extracts refer to (default: today)")
     args = parser.parse_args(argv)
 
     if args.csv and args.command in ("job", "daily"):
         parser.error("--csv works with load, refresh and nightly")
     spark = build_session(app_name=f"martkit-{args.command}")
-    raw = (CsvTables if args.csv else RawTables)(spark, args.raw)
+    raw = (CsvTables if args.csv else RawTables)(spark, args.raw, as_of=args.as_of)
     if args.command == "job":
         fn = getattr(jobs, args.name or "", None)
         if fn is None:
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "daily":
             result = DailyLoad(spark, args.store).run(args.raw, args.through)
         else:
-            result = pipeline.nightly(raw, REPORT_AS_OF)
+            result = pipeline.nightly(raw, args.as_of)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.keys import assign_keys
+
 
 def resolve(nodes: DataFrame, node: str, parent: str, name: str, sep: str = " > ") -> DataFrame:
     """(node, root, depth, path) for every node reachable from a root.
@@ -38,3 +40,19 @@ def resolve(nodes: DataFrame, node: str, parent: str, name: str, sep: str = " >
     for lv in levels[1:]:
         out = out.unionByName(lv)
     return out.withColumnRenamed("node", node)
+
+
+def intervals(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """(node, first, last, way) for every node reachable from a root.
+
+    Nodes are numbered from 1 with each subtree in one run: that of a node
+    is ``first`` to ``last``, beginning with itself. ``way`` lists the nodes
+    from the root down to it. Codes must not contain U+0000.
+    """
+    separator = "\u0000"
+    tree = resolve(nodes.select(node, parent), node, parent, node, separator)
+    tree = tree.select(F.col(node).alias("node"), "path", F.split("path", separator).alias("way"))
+    sizes = tree.select(F.explode("way").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("size"))
+    # Paths sort each node before its subtree and that before the next sibling, as the separator sorts first.
+    numbered = assign_keys(tree.join(sizes, "node"), "first", ["path"])
+    return numbered.select(F.col("node").alias(node), "first", (F.col("first") + F.col("size") - 1).alias("last"), "way")

@@ -227,17 +227,18 @@ def discount_by_category(orders: DataFrame, lines: DataFrame, products: DataFram
     """Discount on live product lines per root category and year, against the list price of the order date.
 
     ``price_extracts`` are valid product extracts. The last one up to a day
-    sets that day's list price; the first one also holds for earlier days.
+    sets that day's list price; the first one of all holds for earlier days.
     """
     daily = last_per_key(
         price_extracts.select("product_code", F.to_date("extracted_at").alias("day"), "extracted_at",
                               F.col("unit_price").alias("list_price")),
         ["product_code", "day"], ["extracted_at"])
     by_day = Window.partitionBy("product_code").orderBy("day")
-    prices = daily.select(
-        "product_code", "list_price",
-        F.when(F.lag("day").over(by_day).isNotNull(), F.col("day")).alias("since"),
-        F.lead("day").over(by_day).alias("until"))
+    prices = daily.select("product_code", "list_price", F.col("day").alias("since"), F.lead("day").over(by_day).alias("until"))
+    first = price_extracts.groupBy("product_code").agg(
+        F.min_by("unit_price", "extracted_at").alias("list_price"), F.lit(None).cast("date").alias("since"),
+        F.to_date(F.min("extracted_at")).alias("until"))
+    prices = prices.unionByName(first)
     # One row per product and day meets the prices, however many lines a bestseller has.
     sold = _live_lines(orders, lines).filter(F.col("product_code").isNotNull()).groupBy("product_code", "order_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum("line_total").alias("sold"))
@@ -495,3 +496,39 @@ def sample_monthly_revenue(orders: DataFrame, lines: DataFrame, fraction: float
         "month", "sampled_lines",
         (F.col("__s") / F.lit(fraction)).cast("decimal(22,2)").alias("est_sales"),
     )
+
+
+def category_subtree_sales(orders: DataFrame, lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Live product sales of every category alone, and of its whole subtree.
+
+    Categories are numbered so that a subtree is a range of numbers; sums
+    over it are then differences of running totals, whatever its depth. An
+    order that buys from several branches counts once above them: taking its
+    categories in turn, each counts one, and the node where it meets the one
+    before takes one back.
+    """
+    tree = hierarchy.intervals(categories, "category_code", "parent_category_code").checkpoint()
+    sold = _live_lines(orders, lines).filter(F.col("product_code").isNotNull()).groupBy("order_code", "product_code").agg(
+        F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
+    placed = sold.join(products.select("product_code", "category_code"), "product_code").groupBy("order_code", "category_code").agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    # At most one row per order and category.
+    visits = placed.join(tree.select("category_code", "first", "way"), "category_code")
+    before = F.lag("way").over(Window.partitionBy("order_code").orderBy("first"))
+    visits = visits.withColumn("meet", F.array_intersect("way", before)).checkpoint()
+    met = visits.filter(F.size("meet") > 0).select(F.element_at("meet", -1).alias("category_code"), F.lit(-1).alias("orders"))
+    own = visits.select("category_code", "revenue", "units", F.lit(1).alias("orders")).unionByName(met, allowMissingColumns=True)
+    own = own.groupBy("category_code").agg(*[F.sum(c).alias(c) for c in ("revenue", "units", "orders")])
+
+    # One row per category: bounded by the catalog, not by its sales.
+    values = {c: F.coalesce(c, F.lit(0)) for c in ("revenue", "units", "orders")}
+    numbered = tree.join(own, "category_code", "left").withColumns(values)
+    up_to = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = numbered.select("category_code", "first", "last", F.col("revenue").alias("own"),
+                             *[F.sum(c).over(up_to).alias(f"upto_{c}") for c in values], *values)
+    ends = totals.select(F.col("first").alias("last"), *[F.col(f"upto_{c}").alias(f"end_{c}") for c in values])
+    within = {c: F.col(f"end_{c}") - F.col(f"upto_{c}") + F.col(c) for c in values}
+    return totals.join(ends, "last").select(
+        "category_code", F.col("own").cast("decimal(22,2)").alias("own_revenue"),
+        within["revenue"].cast("decimal(22,2)").alias("subtree_revenue"),
+        within["units"].cast("long").alias("subtree_units"), within["orders"].cast("long").alias("subtree_orders"))

@@ -88,25 +88,29 @@ def check_primary_key(raw: RawTables) -> DataFrame:
     return _union(parts)
 
 
-def data_quality_report(raw: RawTables) -> DataFrame:
-    """(tbl, rule, findings, raw_rows): every rule's findings summarized per table."""
-    def summary(df: DataFrame, rule, weight) -> DataFrame:
-        rule_col = F.lit(rule) if isinstance(rule, str) else rule
-        return df.groupBy("tbl", rule_col.alias("rule")).agg(
-            F.count(F.lit(1)).alias("findings"), F.sum(weight).cast("long").alias("raw_rows")
-        )
-
-    pk = check_primary_key(raw).filter(F.col("distinct_rows") > 1)
-    return _union([
-        summary(check_not_null(raw), "not_null", F.col("rows")),
-        summary(check_domain(raw), "domain", F.col("rows")),
-        summary(check_range(raw), "range", F.col("rows")),
-        summary(check_row_rule(raw), F.col("rule"), F.col("rows")),
-        summary(check_type_fit(raw), "length", F.lit(1)),
-        summary(check_foreign_key(raw), "foreign_key", F.col("rows")),
-        summary(check_unique(raw), "unique", F.col("codes")),
-        summary(pk, "key_conflict", F.col("rows")),
-    ])
+#: Every rule's check, by the name its findings are stored under.
+CHECKS = {
+    "not_null": check_not_null, "domain": check_domain, "range": check_range, "row_rule": check_row_rule,
+    "length": check_type_fit, "foreign_key": check_foreign_key, "unique": check_unique, "key_conflict": check_primary_key,
+}
+
+
+def data_quality_report(findings: Mapping[str, DataFrame]) -> DataFrame:
+    """(tbl, rule, findings, raw_rows): the findings of ``CHECKS`` summarized per table and rule.
+
+    Of repeated keys, only those with conflicting versions count.
+    """
+    weights = {"length": F.lit(1), "unique": F.col("codes")}
+
+    def summary(name: str, df: DataFrame) -> DataFrame:
+        if name == "key_conflict":
+            df = df.filter("distinct_rows > 1")
+        rule = F.col("rule") if name == "row_rule" else F.lit(name)
+        return df.groupBy("tbl", rule.alias("rule")).agg(
+            F.count(F.lit(1)).alias("findings"), F.sum(weights.get(name, F.col("rows"))).cast("long").alias("raw_rows"))
+
+    return _union([summary(name, df) for name, df in findings.items()])
+
 
 
 def check_warehouse(tables: Mapping[str, DataFrame]) -> DataFrame:

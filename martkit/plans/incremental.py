@@ -15,10 +15,11 @@ however many days it covers, and the accepted keys are appended with
 their acceptance day, in day order. The warehouse is refreshed once at the
 end of a run.
 
-A marker records the last processed day. The next run reads only raw rows
-extracted after it, and retries the rows that the quarantine holds for a
-missing parent or a taken name. Breeds and categories carry no date and are
-read whole.
+Markers record the last processed day and the files read so far. The next
+run reads only raw rows extracted after that day, and all rows of files that
+are new or were replaced, so extracts that arrive late aren't lost. It also
+retries the rows that the quarantine holds for a missing parent or a taken
+name. Breeds and categories carry no date and are read whole.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from martkit.plans.load import BATCH_DAY
 from martkit.plans.pipeline import OPERATIONAL_ORDER, ShopPipeline
 from martkit.sources.raw import RawTables
 from martkit.sources.schemas import RAW
+from martkit.sources.store import folder_state
 
 # Raw table, operational table, business key and the parents' (column, table).
 TABLES = {
@@ -60,15 +62,31 @@ def extraction_column(raw_name: str) -> str:
     return "snapshot_date" if raw_name == "goat" else "extracted_at"
 
 
-class _Batches(RawTables):
+class Batches(RawTables):
     """Raw rows extracted after day ``after`` (None: all), up to and with day ``through``.
 
-    Rows without an extraction date belong to the first batch.
+    Rows without an extraction date belong to the first batch. ``seen``
+    lists the files of earlier runs; older rows of any other file count too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, after: dt.date | None, through: dt.date | None):
+    def __init__(self, spark: SparkSession, folder: str, after: dt.date | None, through: dt.date | None,
+                 seen: frozenset[str] = frozenset()):
         super().__init__(spark, folder)
-        self.after, self.through = after, through
+        self.after, self.through, self.seen = after, through, seen
+
+    def files(self) -> set[str]:
+        """Path, size and time of each file of the dated tables."""
+        return {line for t in RAW if t not in UNDATED for line in self._data_files(t)}
+
+    def _data_files(self, name: str) -> list[str]:
+        lines = folder_state(self.spark, self.path(name)).split("\n")
+        return [line for line in lines if line and not line.rsplit("/", 1)[-1].startswith(("_", "."))]
+
+    def arrived_late(self, name: str) -> list[str]:
+        """Files of a table that no earlier run has read."""
+        if self.after is None:
+            return []
+        return [line.rsplit(" ", 2)[0] for line in self._data_files(name) if line not in self.seen]
 
     def read(self, name: str) -> DataFrame:
         df = super().read(name)
@@ -79,7 +97,14 @@ class _Batches(RawTables):
         if self.through is not None:
             before = at < midnight_after(self.through)
             df = df.filter(before if self.after is not None else before | at.isNull())
-        return df if self.after is None else df.filter(at >= midnight_after(self.after))
+        if self.after is None:
+            return df
+        new = df.filter(at >= midnight_after(self.after))
+        late = self.arrived_late(name)
+        if late:
+            old = self.conformed(name, self.spark.read.parquet(*late))
+            new = new.unionByName(old.filter(at.isNull() | (at < midnight_after(self.after))))
+        return new
 
     def days(self) -> tuple[dt.date | None, dt.date | None]:
         """The first and the last day with rows."""
@@ -88,11 +113,11 @@ class _Batches(RawTables):
         return tuple(reduce(DataFrame.unionByName, spans).agg(F.min("first"), F.max("last")).first())
 
 
-class _ToLoad(_Batches):
+class _ToLoad(Batches):
     """The same rows tagged with their batch day, and those of earlier batches that still wait."""
 
-    def __init__(self, batches: _Batches, waiting: Callable[[str], DataFrame]):
-        super().__init__(batches.spark, batches.folder, batches.after, batches.through)
+    def __init__(self, batches: Batches, waiting: Callable[[str], DataFrame]):
+        super().__init__(batches.spark, batches.folder, batches.after, batches.through, batches.seen)
         self.waiting = waiting
 
     def read(self, name: str) -> DataFrame:
@@ -128,11 +153,14 @@ class DailyLoad:
     def run(self, raw_folder: str, through: dt.date | None = None) -> DataFrame:
         """Process every batch after the last processed one, up to ``through``; returns the audit."""
         done = self.last_day()
-        first, last = _Batches(self.spark, raw_folder, done, through).days()
-        through = through or last
-        if through is None or (done is not None and through <= done):
+        seen = frozenset((self.store.get_marker("daily_files") or "").split("\n"))
+        batches = Batches(self.spark, raw_folder, done, through, seen)
+        files = batches.files()
+        first, last = batches.days()
+        through = max(filter(None, [through or last, done]), default=None)
+        if through is None or (through == done and files <= seen):
             return self.pipeline.audit_operational()
-        batches = _Batches(self.spark, raw_folder, done, through)
+        batches.through = through
         raw = _ToLoad(batches, self.waiting)
         earliest = F.lit(first or through if done is None else done + dt.timedelta(days=1))
         for table in OPERATIONAL_ORDER:
@@ -155,5 +183,6 @@ class DailyLoad:
             self.store.append(f"accepted_on/{table}", days)
             self.pipeline.commit_load(table, result)
         self.pipeline.refresh(batches)
+        self.store.put_marker("daily_files", "\n".join(sorted(files | seen)))
         self.store.put_marker("daily_load", through.isoformat())
         return self.pipeline.audit_operational()

@@ -7,18 +7,22 @@ later jobs read the committed tables, until an extract is added or replaced. Eve
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.operators.defaults import with_generated
+from martkit.operators.keys import current_max
 from martkit.plans import analytics as A
 from martkit.plans import checks as C
 from martkit.plans import load as L
 from martkit.plans import models as M
+from martkit.plans import reconcile
 from martkit.plans import reports as R
-from martkit.plans.incremental import DailyLoad
+from martkit.plans.incremental import Batches, DailyLoad
 from martkit.plans.load import line_total
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
 from martkit.session import checkpoint_root
@@ -95,6 +99,11 @@ def load_operational(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline.load(RawTables(spark, raw_dir))
 
 
+def load_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many raw rows were accepted, rejected, superseded, invalid or repeated, per table."""
+    return reconcile.load_reconciliation(RawTables(spark, raw_dir), prepared(spark, raw_dir))
+
+
 # -- warehouse --------------------------------------------------------------
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -105,6 +114,40 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline.refresh(raw)
 
 
+def incremental_warehouse(spark: SparkSession, raw_dir: str,
+                          ends: tuple[dt.date, ...] = (dt.date(2025, 4, 30), dt.date(2025, 8, 31))) -> DataFrame:
+    """Every fact after loads up to each day of ``ends`` and of the rest, with the batch that brought it.
+
+    The warehouse is refreshed after each load. Keys only grow, so a fact's
+    batch follows from its key and the largest keys after each refresh.
+    """
+    daily = DailyLoad(spark, new_run_root(spark, "batches"))
+    facts = {"fact_sales": "sales_key", "fact_rental": "rental_key"}
+    last_keys = {fact: [] for fact in facts}
+    for through in (*ends, None):
+        daily.run(raw_dir, through)
+        for fact, key in facts.items():
+            last_keys[fact].append(current_max(daily.pipeline.warehouse(fact), key))
+    return daily.pipeline.facts_by_batch(last_keys)
+
+
+def reset_and_reload(spark: SparkSession, raw_dir: str, good_until: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Load and build, recreate all tables empty, and start over from extracts up to ``good_until``.
+
+    Returns each table's row counts before, between and after.
+    """
+    shop = ShopPipeline(spark, new_run_root(spark, "reset"))
+    counts = []
+    for step, raw in (("before", RawTables(spark, raw_dir)), ("after", Batches(spark, raw_dir, None, good_until))):
+        if counts:
+            counts.append(shop.reset().withColumnRenamed("rows", "rows_reset").checkpoint())
+        loaded = shop.load(raw).withColumn("store", F.lit("operational"))
+        built = shop.refresh(raw).withColumn("store", F.lit("warehouse"))
+        counts.append(loaded.unionByName(built).withColumnRenamed("rows", f"rows_{step}").checkpoint())
+    before, reset, after = counts
+    return before.join(reset, "tbl").join(after, ["store", "tbl"]).select("store", "tbl", "rows_before", "rows_reset", "rows_after")
+
+
 def audit_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return prepared(spark, raw_dir).audit_warehouse()
 
@@ -180,6 +223,11 @@ def sales_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.sales_rollup(wh("fact_sales"), wh("dim_date"))
 
 
+def distinct_buyers_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = prepared(spark, raw_dir).warehouse
+    return R.distinct_buyers_rollup(wh("fact_sales"), wh("dim_date"))
+
+
 def rental_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = prepared(spark, raw_dir).warehouse
     return R.rental_seasonality(wh("fact_rental"), wh("dim_date"))
@@ -260,17 +308,17 @@ def check_primary_key(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every rule's findings written in detail, then summarized per table and rule."""
-    raw = _raw(spark, raw_dir)
-    from martkit.sources.store import TableStore
+    """Every rule's findings written in detail and summarized; the load behind it holds rejected rows back.
 
-    store = TableStore(spark, new_run_root(spark, "quality"))
-    for name, fn in (("not_null", C.check_not_null), ("domain", C.check_domain), ("range", C.check_range),
-                     ("row_rule", C.check_row_rule), ("length", C.check_type_fit),
-                     ("foreign_key", C.check_foreign_key), ("unique", C.check_unique),
-                     ("primary_key", C.check_primary_key)):
-        store.write_snapshot(f"findings/{name}", fn(raw))
-    return C.data_quality_report(raw)
+    Findings go to ``findings/``, accepted rows to ``operational/`` and
+    rejected ones to ``quarantine/``, all in a fresh store.
+    """
+    raw = _raw(spark, raw_dir)
+    shop = ShopPipeline(spark, new_run_root(spark, "quality"))
+    for name, check in C.CHECKS.items():
+        shop.store.write_snapshot(f"findings/{name}", check(raw))
+    shop.load(raw)
+    return C.data_quality_report({name: shop.store.read(f"findings/{name}") for name in C.CHECKS})
 
 
 # -- analytics --------------------------------------------------------------
@@ -292,6 +340,11 @@ def category_paths(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.category_paths(prepared(spark, raw_dir).operational("product_category"))
 
 
+def category_subtree_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    op = prepared(spark, raw_dir).operational
+    return A.category_subtree_sales(op("order_header"), op("order_line"), op("product"), op("product_category"))
+
+
 def sales_by_health_at_sale(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = prepared(spark, raw_dir).warehouse
     return A.sales_by_health_at_sale(wh("fact_sales"), wh("dim_goat"), wh("dim_date"))

@@ -121,22 +121,27 @@ def _refs_ok(df: DataFrame, refs: list[tuple[str, DataFrame, str, bool]]) -> tup
 
 # -- breed ------------------------------------------------------------------
 
-def load_breed(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
-    """Breeds: blank country/description become NULL; names are unique.
-
-    Among valid rows sharing a breed name, the smallest code (by code
-    point) is kept and the others are rejected as ``unique``.
-    """
-    cols = raw.columns
+def valid_breeds(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw breed rows split into valid and invalid (tagged with their rule)."""
     clean = raw.withColumns({
         "origin_country": blank_to_null("origin_country"),
         "description": blank_to_null("description"),
     })
-    valid, bad = _split(clean, [
+    return _split(clean, [
         *_nn("breed_code", "breed_name", "size_category"),
         *_len(breed_code=20, breed_name=100),
         _dom("size_category", SIZE_CATEGORIES),
     ])
+
+
+def load_breed(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
+    """Breeds: blank country/description become NULL; names are unique.
+
+    Among valid rows sharing a breed name, the smallest code (by code
+    point) is kept and the others are rejected as ``unique``.
+    """
+    cols = raw.columns
+    valid, bad = valid_breeds(raw)
     winners = _unknown(first_per_key(valid, ["breed_code"], []), known, "breed_code")
     # Names already taken by known breeds, or by a smaller code in this batch.
     taken = winners.select("breed_name", "breed_code")
@@ -151,6 +156,14 @@ def load_breed(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
 
 # -- product_category -------------------------------------------------------
 
+def valid_categories(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw category rows split into valid and invalid (tagged with their rule)."""
+    return _split(raw.withColumn("parent_category_code", blank_to_null("parent_category_code")), [
+        *_nn("category_code", "category_name"),
+        *_len(category_code=20, category_name=100),
+    ])
+
+
 def load_category(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
     """Categories: roots before children; a child needs an accepted parent.
 
@@ -159,11 +172,7 @@ def load_category(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
     of a rejected parent is rejected too, as is any member of a cycle.
     """
     cols = raw.columns
-    clean = raw.withColumn("parent_category_code", blank_to_null("parent_category_code"))
-    valid, bad = _split(clean, [
-        *_nn("category_code", "category_name"),
-        *_len(category_code=20, category_name=100),
-    ])
+    valid, bad = valid_categories(raw)
     winners = first_per_key(valid, ["category_code"], [F.col("parent_category_code").isNotNull()])
     winners = _unknown(winners, known, "category_code")
     # Known categories act as roots of the batch: their subtrees are accepted.
@@ -205,6 +214,14 @@ def load_product(raw: DataFrame, categories: DataFrame, known: DataFrame | None
 
 # -- customer ---------------------------------------------------------------
 
+def valid_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw customer rows split into valid and invalid (tagged with their rule)."""
+    return _split(raw.withColumns({"phone": blank_to_null("phone"), "address": blank_to_null("address")}), [
+        *_nn("customer_code", "email", "first_name", "last_name", "registration_date"),
+        *_len(customer_code=20, email=150, first_name=80, last_name=80, phone=30),
+    ])
+
+
 def load_customer(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
     """Customers: first extract wins; required fields; e-mail unique (exact).
 
@@ -212,11 +229,7 @@ def load_customer(raw: DataFrame, known: DataFrame | None = None) -> LoadResult:
     code, is kept; an e-mail a known customer holds is taken.
     """
     cols = raw.columns
-    clean = raw.withColumns({"phone": blank_to_null("phone"), "address": blank_to_null("address")})
-    valid, bad = _split(clean, [
-        *_nn("customer_code", "email", "first_name", "last_name", "registration_date"),
-        *_len(customer_code=20, email=150, first_name=80, last_name=80, phone=30),
-    ])
+    valid, bad = valid_customers(raw)
     winners = _unknown(first_per_key(valid, ["customer_code"], ["extracted_at"]), known, "customer_code")
     claims = winners.select("email", F.struct(F.lit(1).alias("k"), "extracted_at", "customer_code").alias("__c"))
     if known is not None:
@@ -251,10 +264,15 @@ def clean_goat(raw: DataFrame) -> DataFrame:
     return raw.withColumn("color", blank_to_null("color"))
 
 
+def valid_goats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw goat rows split into valid and invalid (tagged with their rule)."""
+    return _split(clean_goat(raw), goat_checks())
+
+
 def load_goat(raw: DataFrame, breeds: DataFrame, known: DataFrame | None = None) -> LoadResult:
     """Goats: each keeps the row of its first valid snapshot; breed must exist."""
     cols = raw.columns
-    valid, bad = _split(clean_goat(raw), goat_checks())
+    valid, bad = valid_goats(raw)
     winners = _unknown(first_per_key(valid, ["goat_code"], ["snapshot_date"]), known, "goat_code")
     ok, orphan, kept = _refs_ok(winners, [("breed_code", breeds, "breed_code", False)])
     accepted = _out(ok, "goat")
@@ -313,6 +331,11 @@ def line_total(quantity: str = "quantity", unit_price: str = "unit_price") -> Co
     return (F.col(quantity).cast("decimal(10,0)") * F.col(unit_price)).try_cast("decimal(12,2)")
 
 
+def valid_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw line rows split into valid and invalid (tagged with their rule)."""
+    return _split(clean_line(raw), line_checks())
+
+
 def load_order_line(raw: DataFrame, orders: DataFrame, goats: DataFrame, products: DataFrame,
                     known: DataFrame | None = None) -> LoadResult:
     """Lines: exactly one item, positive quantity and price, parents must exist.
@@ -320,7 +343,7 @@ def load_order_line(raw: DataFrame, orders: DataFrame, goats: DataFrame, product
     Codes compare exactly, so a lower-case product code matches nothing.
     """
     cols = raw.columns
-    valid, bad = _split(clean_line(raw), line_checks())
+    valid, bad = valid_lines(raw)
     winners = _unknown(first_per_key(valid, ["order_line_code"], ["extracted_at"]), known, "order_line_code")
     ok, orphans, kept = _refs_ok(winners, [("order_code", orders, "order_code", False),
                                      ("goat_code", goats, "goat_code", True),

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martkit.operators.counts import labelled_counts
 from martkit.operators.joins import left_join_nullable
@@ -31,6 +32,7 @@ OPERATIONAL_ORDER = ("breed", "product_category", "product", "customer", "goat",
                      "order_header", "order_line", "rental")
 WAREHOUSE_ORDER = ("dim_date", "dim_breed", "dim_goat", "dim_customer", "dim_product_category",
                    "dim_product", "bridge_order_goat", "fact_sales", "fact_rental")
+#: The day after the last one with business in the shop's history.
 REPORT_AS_OF = dt.date(2026, 1, 1)
 
 
@@ -39,13 +41,14 @@ class LoadFailed(RuntimeError):
 
 
 def append_keyed(store: TableStore, path: str, table: str, rows: DataFrame, code: str, key: str,
-                 order: list[str]) -> None:
+                 order: list[str], all_new: bool = False) -> None:
     """Append rows with unknown ``code`` values to a warehouse table, with new surrogate keys.
 
     Keys of rows already stored never change; new keys exceed all of them.
+    ``all_new`` says that no ``code`` of ``rows`` is stored yet.
     """
     existing = store.read(path, WAREHOUSE[table]) if store.exists(path) else None
-    if existing is not None:
+    if existing is not None and not all_new:
         rows = rows.join(existing.select(code), code, "left_anti")
     start = current_max(existing, key) if existing is not None else 0
     keyed = assign_keys(rows, key, order, start_after=start)
@@ -145,16 +148,41 @@ class ShopPipeline:
         self.store.write_snapshot("operational/order_header", updated)
         return self.operational("order_header")
 
+    # -- starting over --------------------------------------------------------
+    def reset(self) -> DataFrame:
+        """Recreate all 17 tables empty, with their columns and types; returns their row counts.
+
+        Rejected rows, acceptance days and the progress of daily loads and
+        goat snapshots go too, so the next load starts as in a new store. A
+        table that is empty or absent is created.
+        """
+        empty = self.spark.createDataFrame
+        for name in OPERATIONAL_ORDER:
+            self.store.write_snapshot(f"operational/{name}", empty([], OPERATIONAL[name]))
+            for kept in (f"quarantine/{name}", f"accepted_on/{name}"):
+                if self.store.exists(kept):
+                    self.store.write_snapshot(kept, self.store.read(kept).limit(0))
+        for name in WAREHOUSE_ORDER:
+            self.store.write_snapshot(f"warehouse/{name}", empty([], WAREHOUSE[name]))
+        for marker in ("daily_load", "daily_files", "goat_snapshots"):
+            self.store.put_marker(marker, "")
+        return self.audit_operational().unionByName(self.audit_warehouse())
+
     # -- warehouse ----------------------------------------------------------
-    def _append_with_keys(self, table: str, rows: DataFrame, code: str, key: str, order: list[str]) -> None:
-        append_keyed(self.store, f"warehouse/{table}", table, rows, code, key, order)
+    def _append_with_keys(self, table: str, rows: DataFrame, code: str, key: str, order: list[str],
+                          all_new: bool = False) -> None:
+        append_keyed(self.store, f"warehouse/{table}", table, rows, code, key, order, all_new)
+
+    def _not_yet_in(self, fact: str, rows: DataFrame, code: str) -> DataFrame:
+        """``rows`` whose ``code`` the warehouse table ``fact`` doesn't hold; only that column of it is read."""
+        return rows.join(self.warehouse(fact).select(code), code, "left_anti")
 
     def _refresh_goats(self, raw: RawTables) -> None:
         breeds = self.operational("breed")
         snaps = W.valid_goat_snapshots(raw.goat, breeds)
         dim_breed = self.warehouse("dim_breed").select("breed_code", "breed_key")
         path = "warehouse/dim_goat"
-        if not self.store.exists(path):
+        if self.warehouse("dim_goat").isEmpty():
             history = W.goat_history(snaps).join(dim_breed, "breed_code")
             keyed = assign_keys(history, "goat_key", ["goat_code", "valid_from"])
             self.store.write_snapshot(path, W.conform(keyed, "dim_goat"))
@@ -193,25 +221,35 @@ class ShopPipeline:
         """Keep the dates of the snapshots that were merged or set aside."""
         self.store.put_marker("goat_snapshots", "\n".join(sorted(d.isoformat() for d in days)))
 
-    def _refresh_bridge(self, rows: DataFrame) -> None:
-        """Append new bridge rows; orders that gained a goat get their weights anew under the same keys."""
-        path, existed = "warehouse/bridge_order_goat", self.store.exists("warehouse/bridge_order_goat")
-        self._append_with_keys("bridge_order_goat", rows, "order_line_code", "bridge_key", ["order_line_code"])
-        if existed:
-            now = rows.select("order_line_code", F.col("weight_factor").alias("weight"))
-            bridge = self.warehouse("bridge_order_goat").join(now, "order_line_code", "left")
-            if not bridge.filter("weight != weight_factor").isEmpty():
-                bridge = bridge.withColumn("weight_factor", F.coalesce("weight", "weight_factor"))
-                self.store.write_snapshot(path, W.conform(bridge, "bridge_order_goat"))
+    def _refresh_bridge(self, lines: DataFrame, dim_goat: DataFrame) -> None:
+        """Append bridge rows of new goat ``lines``; their orders get all weights anew under the same keys."""
+        path = "warehouse/bridge_order_goat"
+        stored = self.warehouse("bridge_order_goat")
+        fresh = self._not_yet_in("bridge_order_goat", lines.filter("goat_code IS NOT NULL"), "order_line_code")
+        fresh = fresh.select("order_line_code", "order_code", "goat_code").checkpoint()
+        # Of the lines stored already, only those of orders that gained one matter.
+        gained = fresh.select("order_code").distinct()
+        earlier = stored.join(gained, "order_code", "left_semi").select("order_line_code", "order_code", "goat_key").checkpoint()
+        counts = fresh.select("order_code").unionByName(earlier.select("order_code")).groupBy("order_code").agg(
+            F.count(F.lit(1)).alias("goats"))
+        # Corrected first: a refresh stopped in between still finds the new lines, and does both again.
+        if not earlier.isEmpty():
+            now = earlier.join(counts, "order_code").select("order_line_code", W.goat_weight("goats").alias("weight"))
+            bridge = self.warehouse("bridge_order_goat").join(now, "order_line_code", "left").withColumn(
+                "weight_factor", F.coalesce("weight", "weight_factor"))
+            self.store.write_snapshot(path, W.conform(bridge, "bridge_order_goat"))
+        self._append_with_keys("bridge_order_goat", W.bridge_rows(fresh, dim_goat, counts), "order_line_code",
+                               "bridge_key", ["order_line_code"], all_new=True)
 
     def refresh(self, raw: RawTables) -> DataFrame:
         """Build or extend the warehouse from the operational tables; returns the audit.
 
         Dimensions are committed before facts, so facts only ever point at
-        committed dimension keys.
+        committed dimension keys. Only lines and bookings that aren't facts
+        yet are joined with the dimensions, however long the history is.
         """
         op = self.operational
-        if not self.store.exists("warehouse/dim_date"):
+        if self.warehouse("dim_date").isEmpty():
             self.store.write_snapshot("warehouse/dim_date", W.conform(W.dim_date(self.spark), "dim_date"))
         calendar = self.warehouse("dim_date")
         self._append_with_keys("dim_breed", W.breed_rows(op("breed")), "breed_code", "breed_key", ["breed_code"])
@@ -223,13 +261,17 @@ class ShopPipeline:
         self._append_with_keys("dim_product", W.product_rows(op("product"), self.warehouse("dim_product_category")),
                                "product_code", "product_key", ["product_code"])
         dim_goat = self.warehouse("dim_goat")
-        sales, outside = W.sales_rows(op("order_line"), op("order_header"), calendar,
+        lines = self._not_yet_in("fact_sales", op("order_line"), "order_line_code")
+        sales, outside = W.sales_rows(lines, op("order_header"), calendar,
                                       self.warehouse("dim_customer"), self.warehouse("dim_product"), dim_goat)
-        self._append_with_keys("fact_sales", sales, "order_line_code", "sales_key", ["order_line_code"])
+        # Written before the facts: afterwards, these lines would no longer count as new.
         self.store.write_snapshot("violations/fact_sales", outside)
-        self._refresh_bridge(W.bridge_rows(op("order_line"), dim_goat))
-        rentals = W.rental_rows(op("rental"), calendar, self.warehouse("dim_customer"), dim_goat)
-        self._append_with_keys("fact_rental", rentals, "rental_code", "rental_key", ["rental_code"])
+        self._append_with_keys("fact_sales", sales, "order_line_code", "sales_key", ["order_line_code"], all_new=True)
+        self._refresh_bridge(op("order_line"), dim_goat)
+        bookings = self._not_yet_in("fact_rental", op("rental"), "rental_code")
+        rentals, outside = W.rental_rows(bookings, calendar, self.warehouse("dim_customer"), dim_goat)
+        self.store.write_snapshot("violations/fact_rental", outside)
+        self._append_with_keys("fact_rental", rentals, "rental_code", "rental_key", ["rental_code"], all_new=True)
         return self.audit_warehouse()
 
     def audit_warehouse(self) -> DataFrame:
@@ -238,10 +280,12 @@ class ShopPipeline:
     def publish_partitioned_facts(self) -> DataFrame:
         """Lay the facts out by year and month of their date, sorted by customer.
 
-        Readers filtering on ``year_month`` only open matching folders.
-        Each publication is a new commit of the store, so a reader never
-        sees a half-written layout and nothing earlier is deleted.
-        Returns (fact, year_month, rows) for every written month.
+        Readers filtering on ``year_month`` only open matching folders. A
+        digest of each month is kept, so the next publication overwrites
+        only months whose rows changed. If months have vanished, as after a
+        reset, the whole layout is written again. A stopped publication is
+        completed by the next one, since digests are stored last.
+        Returns (fact, year_month, rows) for every month.
         """
         calendar = self.warehouse("dim_date").select("date_key", F.date_format("full_date", "yyyy-MM").alias("year_month"))
         layouts = {
@@ -251,15 +295,31 @@ class ShopPipeline:
         }
         counts = []
         for name, df in layouts.items():
-            path = f"published/{name}"
-            # Ranges let a large month span several tasks, and each file is sorted by customer.
-            order = ["year_month", "customer_key"]
-            laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-            self.store.write_snapshot(path, laid_out, partition_by=["year_month"])
-            back = self.store.read(path)
-            counts.append(back.groupBy(F.lit(name).alias("fact"), "year_month").agg(F.count(F.lit(1)).alias("rows")))
+            path, digests = self.store.table_path(f"published/{name}"), f"published_digests/{name}"
+            columns = [c for c in df.columns if c != "year_month"]
+            # Two sums of independent hashes tell changed months, in any row order.
+            digest = [F.sum(F.xxhash64(F.lit(i), *columns).cast("decimal(20,0)")).alias(f"digest_{i}") for i in (0, 1)]
+            now = df.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"), *digest).checkpoint()
+            before = self.store.read(digests, now.schema)
+            if before.join(now, "year_month", "left_anti").isEmpty():
+                changed = now.join(before, now.columns, "left_anti").select("year_month")
+                mode = "dynamic" if not before.isEmpty() else "static"
+            else:
+                changed, mode = now.select("year_month"), "static"
+            if not changed.isEmpty():
+                # Ranges let a large month span several tasks, and each file is sorted by customer.
+                order = ["year_month", "customer_key"]
+                laid_out = df.join(F.broadcast(changed), "year_month").repartitionByRange(*order).sortWithinPartitions(*order)
+                laid_out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("year_month").parquet(path)
+                self.store.write_snapshot(digests, now)
+            counts.append(now.select(F.lit(name).alias("fact"), "year_month", "rows"))
         return counts[0].unionByName(counts[1])
 
+    def published(self, fact: str) -> DataFrame:
+        """A fact table as last published, with its ``year_month``."""
+        schema = StructType([*WAREHOUSE[fact].fields, StructField("year_month", StringType())])
+        return self.spark.read.schema(schema).parquet(self.store.table_path(f"published/{fact}"))
+
     # -- warehouse tables with codes in place of keys ---------------------------
     def dim_goat_view(self) -> DataFrame:
         return self.warehouse("dim_goat").select(
@@ -289,6 +349,25 @@ class ShopPipeline:
             "event_type", "rental_days", "rental_price", "rental_status",
         )
 
+    def facts_by_batch(self, last_keys: dict[str, list[int]]) -> DataFrame:
+        """``fact, code, batch, goat_valid_from, weight_factor`` of every fact.
+
+        ``last_keys`` has the largest surrogate key of each fact table after
+        each batch; a fact belongs to the first batch that reached its key.
+        """
+        versions = self.warehouse("dim_goat").select("goat_key", F.col("valid_from").alias("goat_valid_from"))
+        weights = self.warehouse("bridge_order_goat").select(F.col("order_line_code").alias("code"), "weight_factor")
+        parts = []
+        for fact, ends in last_keys.items():
+            rows = self.warehouse(fact)
+            key, code = F.col(rows.columns[0]), "order_line_code" if fact == "fact_sales" else "rental_code"
+            batch = sum((F.when(key > end, 1).otherwise(0) for end in ends), F.lit(1))
+            rows = rows.select(F.lit(fact).alias("fact"), F.col(code).alias("code"), batch.cast("int").alias("batch"), "goat_key")
+            parts.append(left_join_nullable(rows, versions, "goat_key").drop("goat_key"))
+        sales, rentals = parts
+        return sales.join(weights, "code", "left").unionByName(rentals, allowMissingColumns=True).select(
+            "fact", "code", "batch", "goat_valid_from", "weight_factor")
+
     def bridge_view(self) -> DataFrame:
         b = self.warehouse("bridge_order_goat")
         goat = self.warehouse("dim_goat").select("goat_key", "goat_code")

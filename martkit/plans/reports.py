@@ -188,6 +188,32 @@ def sales_rollup(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).orderBy(F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(), F.col("line_type").asc_nulls_last())
 
 
+def distinct_buyers_rollup(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """How many customers and orders had live sales, by year, quarter and line type with subtotals.
+
+    A customer counts once in each subtotal. Customer keys become bits of
+    bitmaps, one for each 32,768 keys, so that a subtotal merges its parts'
+    bitmaps instead of moving customers again. With no live line there is
+    one grand-total row of zeros.
+    """
+    live = fact_sales.filter(is_live("order_status")).join(dim_date.select("date_key", "year", "quarter"), "date_key")
+    # An order belongs to one quarter and customer; of its line types, one stands for it in subtotals.
+    orders = live.groupBy("order_code", "year", "quarter", "customer_key").agg(F.collect_set("line_type").alias("types")).select(
+        "year", "quarter", "customer_key", F.posexplode("types").alias("nth", "line_type"))
+    bits = orders.groupBy("year", "quarter", "line_type", F.bitmap_bucket_number("customer_key").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("bits"),
+        F.count(F.lit(1)).alias("of_type"), F.count_if(F.col("nth") == 0).alias("orders"))
+    keys = ["year", "quarter", "line_type"]
+    merged = bits.groupingSets([[*keys[:n], "bucket"] for n in range(4)], *keys, "bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("bits")).alias("customers"), F.sum("orders").alias("orders"), F.sum("of_type").alias("of_type"))
+    counts = merged.select(*keys, "customers", F.when(F.col("line_type").isNull(), F.col("orders")).otherwise(F.col("of_type")).alias("orders"))
+    nothing = fact_sales.sparkSession.createDataFrame(
+        [(None, None, None, 0, 0)], "year smallint, quarter smallint, line_type string, customers long, orders long")
+    return counts.unionByName(nothing).groupBy(*keys).agg(
+        F.sum("customers").alias("customers"), F.sum("orders").alias("orders")
+    ).orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
 def rental_seasonality(fact_rental: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Live bookings by start month and event type, with days, revenue and mean price."""
     live = fact_rental.filter(is_live("rental_status")).join(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import (
@@ -21,7 +21,7 @@ from martkit.functions import (
 )
 from martkit.operators import scd2
 from martkit.operators.joins import left_join_nullable
-from martkit.plans.load import _split, clean_goat, goat_checks
+from martkit.plans.load import valid_goats
 from martkit.sources.schemas import WAREHOUSE
 
 CALENDAR_START = dt.date(2021, 1, 1)
@@ -89,7 +89,7 @@ def product_rows(products: DataFrame, dim_category: DataFrame) -> DataFrame:
 
 def valid_goat_snapshots(raw_goat: DataFrame, breeds: DataFrame) -> DataFrame:
     """Valid snapshot rows of goats whose breed is accepted; repeats collapse."""
-    valid, _ = _split(clean_goat(raw_goat), goat_checks())
+    valid, _ = valid_goats(raw_goat)
     return valid.join(breeds.select("breed_code"), "breed_code", "left_semi").dropDuplicates(
         ["goat_code", "snapshot_date"]
     )
@@ -135,30 +135,35 @@ def sales_rows(lines: DataFrame, orders: DataFrame, calendar: DataFrame, dim_cus
     return fact, outside
 
 
-def bridge_rows(lines: DataFrame, dim_goat: DataFrame) -> DataFrame:
-    """One row per accepted goat line, weighted 1 / goat lines of its order.
+def goat_weight(goats: str) -> Column:
+    """1 / goat lines of an order, as decimal(5,4), rounded half away from zero."""
+    return (ratio_round_half_up(F.lit(10000), F.col(goats)) * F.lit(0.0001).cast("decimal(5,4)")).cast("decimal(5,4)")
 
-    Weights are decimal(5,4), rounded half away from zero. Per-order counts
-    are an aggregate joined back, not a window, so a huge order is combined
-    map-side.
+
+def bridge_rows(goat_lines: DataFrame, dim_goat: DataFrame, per_order: DataFrame) -> DataFrame:
+    """One row per accepted goat line, weighted by the goat lines of its order.
+
+    ``per_order`` counts them (``order_code, goats``): an aggregate joined
+    back, not a window, so a huge order is combined map-side.
     """
-    goat_lines = lines.filter(F.col("goat_code").isNotNull()).select("order_code", "order_line_code", "goat_code")
-    per_order = goat_lines.groupBy("order_code").agg(F.count(F.lit(1)).alias("__n"))
     goat = dim_goat.filter("is_current").select("goat_code", "goat_key")
-    weight = (ratio_round_half_up(F.lit(10000), F.col("__n")) * F.lit(0.0001).cast("decimal(5,4)")).cast("decimal(5,4)")
     return goat_lines.join(per_order, "order_code").join(goat, "goat_code").select(
-        "order_code", "order_line_code", "goat_key", weight.alias("weight_factor")
+        "order_code", "order_line_code", "goat_key", goat_weight("goats").alias("weight_factor")
     )
 
 
 def rental_rows(rentals: DataFrame, calendar: DataFrame, dim_customer: DataFrame,
-                dim_goat: DataFrame) -> DataFrame:
-    """Fact rows for accepted bookings whose start and end lie in the calendar."""
+                dim_goat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fact rows, bookings that start or end outside the calendar) for accepted bookings."""
     lo, hi = calendar_bounds(calendar)
     inside = F.col("rental_date").between(F.lit(lo), F.lit(hi)) & F.col("return_date").between(F.lit(lo), F.lit(hi))
     cust = dim_customer.select("customer_code", "customer_key")
     goat = dim_goat.filter("is_current").select("goat_code", "goat_key")
-    return (
+    outside = rentals.filter(~inside).select(
+        F.lit("fact_rental").alias("tbl"),
+        F.when(F.col("rental_date").between(F.lit(lo), F.lit(hi)), "end_date_key").otherwise("start_date_key").alias("col"),
+        "rental_code", "rental_date", "return_date")
+    fact = (
         rentals.filter(inside)
         .join(cust, "customer_code")
         .join(goat, "goat_code")
@@ -171,6 +176,7 @@ def rental_rows(rentals: DataFrame, calendar: DataFrame, dim_customer: DataFrame
             "rental_price", F.col("status").alias("rental_status"),
         )
     )
+    return fact, outside
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Fields bind by position to a declared list of columns, whatever the headings say. Quotes are '"' and
 are doubled inside fields; quoted fields may hold commas and line breaks;
-an empty field is NULL. A row with too many or too few fields is
+an empty field is NULL, a quoted empty one the empty text. A row with too many or too few fields is
 rejected, and so is text that does not parse as its column's type.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from martkit.operators.defaults import apply_defaults
 from martkit.sources.raw import RawTables
 from martkit.sources.schemas import RAW
 
@@ -41,6 +41,8 @@ def read_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        # What stands for an unquoted empty field; otherwise a quoted one would be NULL too.
+        .option("nullValue", "\u0000")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)
@@ -84,18 +86,6 @@ def parse_typed(text_rows: DataFrame, schema: StructType) -> tuple[DataFrame, Da
     return good, bad
 
 
-#: Values of columns that an export leaves out.
-DEFAULTS = {
-    "goat": {"health_status": "healthy", "available": True},
-    "product": {"unit": "pcs"},
-    "order_header": {"status": "new"},
-    "order_line": {"quantity": 1},
-    "rental": {"status": "booked"},
-}
-#: Dates that are those of the load where an export leaves them out.
-DATED_TODAY = {"shop_customer": "registration_date", "order_header": "order_date"}
-
-
 class CsvTables(RawTables):
     """The eight raw extracts as CSV exports, one ``<table>.csv`` file or folder each.
 
@@ -103,8 +93,9 @@ class CsvTables(RawTables):
     order; those left out take their defaults, or NULL.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]] | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]] | None = None,
+                 as_of: dt.date | None = None):
+        super().__init__(spark, folder, as_of)
         self.columns = columns or {}
 
     def path(self, name: str) -> str:
@@ -115,8 +106,7 @@ class CsvTables(RawTables):
         return parse_typed(read_text(self.spark, self.path(name), schema.names), schema)
 
     def read(self, name: str) -> DataFrame:
-        today = {DATED_TODAY[name]: F.current_date()} if name in DATED_TODAY else {}
-        return apply_defaults(self._parsed(name)[0], RAW[name], DEFAULTS.get(name, {}) | today)
+        return self.conformed(name, self._parsed(name)[0])
 
     def unreadable(self, name: str) -> DataFrame:
         """Rows that don't fit their columns, as text, with the ``reason``."""

@@ -75,23 +75,19 @@ def shop(spark, sample_dir, tmp_path_factory):
 
 
 def test_weights_follow_a_late_goat_line(shop):
-    rows = W.bridge_rows(shop.operational("order_line"), shop.warehouse("dim_goat")).checkpoint()
     before = {r.order_line_code: (r.bridge_key, r.weight_factor) for r in shop.warehouse("bridge_order_goat").collect()}
-    one = rows.filter("weight_factor = 1").orderBy("order_line_code").first()
-    late = F.col("order_line_code") == one.order_line_code
-    half = rows.withColumn("weight_factor", F.when(late, F.lit("0.5")).otherwise(F.col("weight_factor")).cast(rows.schema["weight_factor"].dataType))
-    second = half.filter(late).withColumn("order_line_code", F.lit("OL-late"))
-    shop._refresh_bridge(half.unionByName(second))
+    lines = shop.operational("order_line")
+    one = next(c for c, (_, weight) in sorted(before.items()) if weight == 1)
+    second = lines.filter(F.col("order_line_code") == one).withColumn("order_line_code", F.lit("OL-late"))
+    shop._refresh_bridge(lines.unionByName(second), shop.warehouse("dim_goat"))
     after = {r.order_line_code: (r.bridge_key, r.weight_factor) for r in shop.warehouse("bridge_order_goat").collect()}
-    assert after[one.order_line_code] == (before[one.order_line_code][0], Decimal("0.5"))
-    assert after["OL-late"][1] == Decimal("0.5")
-    assert {k: v for k, v in after.items() if k in before and k != one.order_line_code} == {
-        k: v for k, v in before.items() if k != one.order_line_code}
+    assert after[one] == (before[one][0], Decimal("0.5")) and after["OL-late"][1] == Decimal("0.5")
+    assert {k: v for k, v in after.items() if k in before and k != one} == {k: v for k, v in before.items() if k != one}
 
 
 def test_published_files_are_sorted_by_customer(shop):
     shop.publish_partitioned_facts()
-    files = glob.glob(f"{shop.store.root}/published/fact_sales/*/year_month=*/*.parquet")
+    files = glob.glob(f"{shop.store.root}/published/fact_sales/year_month=*/*.parquet")
     assert files
     for f in files:
         keys = pq.ParquetFile(f).read(["customer_key"]).column(0).to_pylist()

@@ -38,7 +38,7 @@ def test_published_facts_prune_by_month(spark, sample_dir):
     p = jobs.prepared(spark, sample_dir)
     months = {r.year_month for r in p.publish_partitioned_facts().collect()}
     month = sorted(months)[len(months) // 2]
-    df = p.store.read("published/fact_sales").filter(f"year_month = '{month}'")
+    df = p.published("fact_sales").filter(f"year_month = '{month}'")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(year_month" in plan and month in plan
     assert df.count() == p.warehouse("fact_sales").join(

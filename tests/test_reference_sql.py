@@ -16,7 +16,7 @@ from martkit.sources.schemas import RAW
 ORDERED = {
     "available_catalog", "customer_spend", "monthly_revenue", "rental_utilization", "category_sales",
     "sales_rollup", "rental_seasonality", "breed_revenue", "breed_revenue_corrected", "customer_ltv",
-    "customer_ltv_corrected", "category_share", "revenue_running_total",
+    "customer_ltv_corrected", "category_share", "revenue_running_total", "distinct_buyers_rollup",
 }
 
 
