@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.shingles import windows, word_hashes
-from martkit.llm.work import ROW, numbered, stored, with_length
+from martkit.llm.work import ROW, numbered, stored, with_length, with_rows
 
 #: Distinct documents of a host that may share a line: this share of all it has, but at least so many.
 #: A share treats text of one kind alike in hosts of any size; ordinary short lines stay below it.
@@ -127,8 +127,10 @@ def apply_rules(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     ``n_chars``, if there, follows the text where lines were removed.
     """
     rows = numbered(docs)
-    verdicts = stored(judge(rows, host, **limits).filter("kept").select(ROW, F.col("common_lines").alias("__common")))
-    kept = rows.join(verdicts, ROW)
-    changed = kept.filter("__common IS NOT NULL")
+    verdicts = judge(rows, host, **limits).select(ROW, "kept", F.col("common_lines").alias("__common"))
+    # Most documents stay as they are: only the rows of the others are looked up.
+    others = stored(verdicts.filter("NOT kept OR __common IS NOT NULL"))
+    lines = others.filter("kept").select(ROW, "__common")
+    changed = with_rows(rows, lines).join(lines, ROW)
     cleaned = with_length(changed.mapInArrow(_without_lines, changed.schema), docs)
-    return kept.filter("__common IS NULL").select(*docs.columns).unionByName(cleaned)
+    return with_rows(rows, others, "left_anti").select(*docs.columns).unionByName(cleaned)
