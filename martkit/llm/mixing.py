@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.work import ROW, numbered, stored, with_length
+from martkit.llm.work import BROADCAST_ROWS, ROW, numbered, stored, with_length
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
@@ -151,12 +151,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     rows = numbered(docs)
     sizes = rows.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"), ROW)
     _, spans = mix(sizes, **options)
+    spans = stored(spans)
     parts = stored(spans.groupBy(ROW, "pass").agg(
         F.sum("words").alias("__taken"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("__spans")).drop("pass"))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     cut = F.concat_ws(" ", F.flatten(F.transform(
         "__spans", lambda s: F.slice(F.col("__words"), (s["start"] + 1).cast("int"), s["words"].cast("int")))))
-    taken = rows.join(parts, ROW).withColumn("__size", word_count(F.col("text"))).withColumn(
+    # Few spans are broadcast, so that the texts stay where they are.
+    taken = rows.join(F.broadcast(parts) if spans.count() <= BROADCAST_ROWS else parts, ROW).withColumn("__size", word_count(F.col("text"))).withColumn(
         "__words", F.when(F.col("__taken") < F.col("__size"), words))
     text = F.when(F.col("__taken") < F.col("__size"), cut).otherwise(F.col("text"))
     return with_length(taken.withColumn("text", text), docs)
