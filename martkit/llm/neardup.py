@@ -37,6 +37,8 @@ VALUES = ORDERS * DEPTH
 SORTED, CROWDED = 3 * DEPTH, 32
 #: The second walk compares each row with so many before and after it, and takes the most similar ones.
 AROUND, TAKEN = 32, 2
+#: Closest candidates of each document that are compared one after the other, before all that are left.
+CLOSEST = 2
 
 
 @cache
@@ -169,11 +171,11 @@ def _confirm(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Dat
         _confirmed(width, percent), "a long, b long"))
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+def _apart(pairs: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
     """The ``pairs`` whose ends aren't connected yet."""
     of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
     return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(
-        F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+        F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b", *columns)
 
 
 def _forest(nodes: DataFrame, values: int, *columns: str) -> DataFrame:
@@ -205,11 +207,13 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
     candidates = stored(_forest(nodes, SORTED).mapInArrow(
         _neighbours, "a long, b long, weight long").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
-    # A document's closest candidate usually settles its component; the others are compared if it doesn't.
-    closest = candidates.groupBy("b").agg(F.max_by("a", F.struct("weight", -F.col("a"))).alias("a"))
-    links = _confirm(stored(closest), rows, width, percent)
-    roots = connected_components(links)
-    rest = stored(_apart(candidates, roots))
+    # A document's closest candidates usually settle its component; the others are compared if they don't.
+    rest, roots = candidates, None
+    for _ in range(CLOSEST):
+        closest = stored(rest.groupBy("b").agg(F.max_by("a", F.struct("weight", -F.col("a"))).alias("a")))
+        roots = connected_components(_confirm(closest, rows, width, percent), roots)
+        untried = rest.join(closest, ["a", "b"], "left_anti")
+        rest = stored(_apart(untried, roots, "weight"))
     roots = connected_components(_confirm(rest, rows, width, percent), roots)
 
     # Only documents that have met others can have missed some.
