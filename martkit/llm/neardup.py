@@ -139,8 +139,9 @@ def _unconnected(percent: int):
             at, nth = np.nonzero(np.take_along_axis(alike, best, axis=1) >= least)
             place = best[at, nth]
             other = node[at + place - AROUND + (place >= AROUND)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(node[at], other)), pa.array(np.maximum(node[at], other))], ["a", "b"])
+            # Both ends of a pair mostly find each other.
+            a, b = np.unique([np.minimum(node[at], other), np.maximum(node[at], other)], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
             more = np.unique(node[unseen | ((alike >= least).sum(axis=1) > TAKEN)])
             yield pa.RecordBatch.from_arrays([pa.array(more), pa.nulls(len(more), pa.int64())], ["a", "b"])
     return run
