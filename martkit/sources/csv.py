@@ -17,12 +17,12 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     StringType,
-    StructField,
     StructType,
     TimestampNTZType,
 )
 
 from martkit.sources.raw import RawTables
+from martkit.sources.records import csv_records
 from martkit.sources.schemas import RAW
 
 CORRUPT = "_corrupt_record"
@@ -33,20 +33,17 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}$"
 
 def read_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Every field as a string; malformed rows keep their raw line in ``_corrupt_record``."""
-    schema = StructType([StructField(c, StringType(), True) for c in columns]
-                        + [StructField(CORRUPT, StringType(), True)])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
+    fields = ", ".join(f"`{c}` string" for c in [*columns, CORRUPT])
+    parsed = F.from_csv("record", fields, {
+        "quote": '"',
+        "escape": '"',
+        "multiLine": "true",
         # What stands for an unquoted empty field; otherwise a quoted one would be NULL too.
-        .option("nullValue", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(path)
-    )
+        "nullValue": "\u0000",
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+    })
+    return csv_records(spark, path).select(parsed.alias("fields")).select("fields.*")
 
 
 def _parse(text: Column, dtype) -> Column:
