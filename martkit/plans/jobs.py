@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.defaults import with_generated
+from martkit.operators.dependencies import column_dependencies as find_dependencies
 from martkit.operators.keys import current_max
 from martkit.plans import analytics as A
 from martkit.plans import checks as C
@@ -26,7 +28,7 @@ from martkit.plans.incremental import Batches, DailyLoad
 from martkit.plans.load import line_total
 from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
 from martkit.session import checkpoint_root
-from martkit.sources.raw import RawTables
+from martkit.sources.raw import RAW_TABLES, RawTables
 from martkit.sources.store import folder_state
 from martkit.streaming import jobs as S
 
@@ -307,6 +309,20 @@ def check_primary_key(spark: SparkSession, raw_dir: str) -> DataFrame:
     return C.check_primary_key(_raw(spark, raw_dir))
 
 
+def column_dependencies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which columns of each raw table determine which others, but for 1% of its rows.
+
+    Shows which keys and references the extracts keep, before constraints are
+    declared. Extraction times are left out: they differ between equal rows.
+    """
+    raw = _raw(spark, raw_dir)
+    tables = {name: raw.read(name).drop("extracted_at") for name in RAW_TABLES}
+    with ThreadPoolExecutor(len(tables)) as pool:  # most of a search is waiting for short Spark jobs
+        found = dict(zip(tables, pool.map(find_dependencies, tables.values())))
+    rules = [(name, *rule) for name, of_table in found.items() for rule in of_table]
+    return spark.createDataFrame(rules, "tbl string, determinants array<string>, dependent string, exceptions bigint")
+
+
 def data_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every rule's findings written in detail and summarized; the load behind it holds rejected rows back.
 
@@ -506,6 +522,10 @@ def stream_customer_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return S.customer_changes(spark, raw_dir, new_run_root(spark, "stream"))
 
 
+def stream_goat_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.goat_history(spark, raw_dir, new_run_root(spark, "stream"), prepared(spark, raw_dir).operational("breed"))
+
+
 def stream_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     op = prepared(spark, raw_dir).operational
     return S.monthly_sales(spark, raw_dir, new_run_root(spark, "stream"), op("customer"), op("goat"), op("product"))

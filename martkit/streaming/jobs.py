@@ -18,6 +18,7 @@ from martkit.functions import month_label, second_comma_field
 from martkit.operators.dedup import first_per_key
 from martkit.operators.joins import left_join_nullable
 from martkit.plans import load as L
+from martkit.plans import warehouse as W
 from martkit.plans.rules import ORDER_STATUSES, is_live
 from martkit.sources.schemas import RAW
 from martkit.sources.store import TableStore
@@ -164,6 +165,31 @@ def customer_changes(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     return table.read()
 
 
+def goat_history(spark: SparkSession, raw_dir: str, root: str, breeds: DataFrame) -> DataFrame:
+    """Versions of every goat from snapshots that arrive late, in pieces or out of order.
+
+    State holds a goat's valid snapshot rows, one a snapshot. A micro-batch
+    works out the versions of just the goats it brought rows of, and replaces
+    each such goat's versions as a whole, so that a late snapshot may add,
+    split, move or remove some.
+    """
+    table = UpsertTable(TableStore(spark, root), "goat_versions", ["goat_code"])
+    valid, _ = L.valid_goats(read_stream(spark, raw_dir, "goat"))
+    cols = [c for c in RAW["goat"].fieldNames() if c != "goat_code"]
+    known = valid.join(breeds.select("breed_code"), "breed_code", "left_semi").groupBy("goat_code").agg(
+        F.collect_set(F.struct(*cols)).alias("snapshots"))
+
+    def replace_versions(batch: DataFrame, batch_id: int) -> None:
+        snapshots = first_per_key(batch.select("goat_code", F.inline("snapshots")), ["goat_code", "snapshot_date"], [])
+        versions = W.goat_history(snapshots)
+        whole = F.struct(*[c for c in versions.columns if c != "goat_code"])
+        table.upsert(versions.groupBy("goat_code").agg(F.sort_array(F.collect_list(whole)).alias("versions")), batch_id)
+
+    _run(known.writeStream.outputMode("update").foreachBatch(replace_versions),
+         f"{root}/_checkpoints/goat_history", "goat_history")
+    return table.read().select("goat_code", F.inline("versions"))
+
+
 def monthly_sales(spark: SparkSession, raw_dir: str, root: str, customers: DataFrame, goats: DataFrame,
                   products: DataFrame) -> DataFrame:
     """Running monthly goat and product sales from the line and header streams.

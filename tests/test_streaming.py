@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from martkit.plans import warehouse as W
 from martkit.sources.schemas import RAW
 from martkit.streaming import jobs as S
 
@@ -77,3 +78,24 @@ def test_daily_bookings_retracts_cancelled(spark, tmp_path):
     _write_batches(spark.createDataFrame(rows, RAW["rental"]), str(tmp_path / "in"), "rental", 4)
     got = [tuple(r) for r in S.daily_bookings(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()]
     assert got == [(d(2024, 6, 1), "birthday", 1, Decimal("70.00"))]
+
+
+def test_goat_history_takes_late_snapshots(spark, tmp_path):
+    d = dt.date
+    # Made-up goats: G1 is in quarantine for a month, G2 never changes, G3 has an unknown breed.
+    row = lambda code, health, month, breed="B1": (
+        code, breed, f"Goat {code}", d(2023, 1, 1), "female", None, health, True, d(2025, month, 1))
+    rows = [row("G1", "quarantine" if m == 3 else "healthy", m) for m in (1, 2, 3, 4)]
+    rows += [row("G2", "healthy", m) for m in (1, 2, 4)] + [row("G3", "healthy", 1, "none")]
+    breeds = spark.createDataFrame([("B1",)], "breed_code string")
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    arrived = []
+    # The snapshots come out of order and twice; the stream restarts after each.
+    for month in (4, 1, 3, 2, 3):
+        arrived += (new := [r for r in rows if r[-1].month == month])
+        spark.createDataFrame(new, RAW["goat"]).repartition(2).write.mode("append").parquet(f"{src}/goat.parquet")
+        got = S.goat_history(spark, src, out, breeds)
+        batch = W.goat_history(W.valid_goat_snapshots(spark.createDataFrame(arrived, RAW["goat"]), breeds))
+        assert sorted(map(repr, got.select(*batch.columns).collect())) == sorted(map(repr, batch.collect()))
+    assert [(r.valid_from.month, r.health_status, r.is_current) for r in got.filter("goat_code = 'G1'").orderBy("valid_from").collect()] == [
+        (1, "healthy", False), (3, "quarantine", False), (4, "healthy", True)]
