@@ -13,18 +13,21 @@ from martkit.sources.schemas import RAW
 from martkit.sources.store import TableStore, _Fs
 
 BATCH_ID = "_batch_id"
+#: A micro-batch takes files up to this size together. Each one costs a commit of all state, so their number
+#: must follow the amount of data that waits, not the number of files it is cut into.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Stream the files of raw ``table`` under ``folder``, with its declared schema.
 
     ``<folder>/<table>.parquet`` may be one file or a folder of part files
     (for example, one file per extraction day); new files are picked up
-    as they land, ``files_per_trigger`` per micro-batch.
+    as they land, up to ``BATCH_BYTES`` of them (at least one) per micro-batch.
     """
     base = folder.rstrip("/")
     path = f"{base}/{table}.parquet"
-    reader = spark.readStream.schema(RAW[table]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(RAW[table]).option("maxBytesPerTrigger", BATCH_BYTES)
     fs = _Fs(spark, base)
     if fs.children(path) or _is_dir(spark, path):
         return reader.parquet(path)

@@ -5,11 +5,22 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.plans import warehouse as W
 from martkit.sources.schemas import RAW
+from martkit.sources.store import TableStore
 from martkit.streaming import jobs as S
+from martkit.streaming import sources
+
+SHARED_BATCH = sources.BATCH_BYTES
+
+
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    """Small test files would share a micro-batch; one for each shows that the cuts don't matter."""
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
 
 
 def _lines(spark):
@@ -46,6 +57,14 @@ def test_dedup_keeps_first_extract_across_batches(spark, tmp_path):
     assert len(got) == 5
 
 
+@pytest.mark.parametrize("limit, batches", [(SHARED_BATCH, 1), (1, 4)])
+def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, limit, batches):
+    monkeypatch.setattr(sources, "BATCH_BYTES", limit)
+    _write_batches(_lines(spark), str(tmp_path / "in"), "order_line", 4)
+    assert S.order_lines_dedup(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 5
+    assert len(TableStore(spark, str(tmp_path / "out"))._commits("order_line_first")) == batches
+
+
 def test_quarantine_reasons(spark, tmp_path):
     _write_batches(_lines(spark), str(tmp_path / "in"), "order_line", 3)
     got = sorted((r.order_line_code, r.reason) for r in
