@@ -9,6 +9,7 @@ rejected, and so is text that does not parse as its column's type.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,12 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
 )
 
+from martkit.session import checkpoint_root
 from martkit.sources.raw import RawTables
 from martkit.sources.records import csv_records
 from martkit.sources.schemas import RAW
@@ -87,20 +90,28 @@ class CsvTables(RawTables):
     """The eight raw extracts as CSV exports, one ``<table>.csv`` file or folder each.
 
     ``columns`` names the columns of exports that leave some out, in their
-    order; those left out take their defaults, or NULL.
+    order; those left out take their defaults, or NULL. A load reads a table
+    several times, for its accepted and its rejected rows, so the fields are
+    found once and kept as Parquet under the session's checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]] | None = None,
                  as_of: dt.date | None = None):
         super().__init__(spark, folder, as_of)
         self.columns = columns or {}
+        self._fields: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.csv"
 
     def _parsed(self, name: str) -> tuple[DataFrame, DataFrame]:
         schema = StructType([RAW[name][c] for c in self.columns.get(name, RAW[name].names)])
-        return parse_typed(read_text(self.spark, self.path(name), schema.names), schema)
+        if name not in self._fields:
+            kept = f"{checkpoint_root(self.spark)}/martkit/fields-{uuid.uuid4().hex[:12]}"
+            read_text(self.spark, self.path(name), schema.names).write.parquet(kept)
+            self._fields[name] = kept
+        text = StructType([StructField(c, StringType()) for c in (*schema.names, CORRUPT)])
+        return parse_typed(self.spark.read.schema(text).parquet(self._fields[name]), schema)
 
     def read(self, name: str) -> DataFrame:
         return self.conformed(name, self._parsed(name)[0])

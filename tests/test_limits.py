@@ -106,3 +106,13 @@ def test_a_late_goat_snapshot_is_set_aside_once(shop, spark, sample_dir):
     assert aside.count() == raw.goat.filter(F.col("snapshot_date") == F.lit(late)).count()
     assert [r[0] for r in aside.select("rule").distinct().collect()] == ["late_snapshot"]
     assert shop.warehouse("dim_goat").count() == versions
+
+
+def test_a_csv_table_is_split_into_fields_once(spark, tmp_path):
+    (tmp_path / "breed.csv").write_text('code,name,size,country,text\nB1,Boer,standard,,""\nB2,Kiko\n')
+    tables = csv.CsvTables(spark, str(tmp_path))
+    rows, unreadable = tables.breed, tables.unreadable("breed")
+    assert [tuple(r) for r in rows.collect()] == [("B1", "Boer", "standard", None, "")]
+    assert [r.reason for r in unreadable.collect()] == ["field_count"]
+    assert rows.inputFiles() and set(rows.inputFiles()) == set(unreadable.inputFiles())
+    assert all(f.endswith(".parquet") for f in rows.inputFiles())
