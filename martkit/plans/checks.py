@@ -95,11 +95,14 @@ CHECKS = {
 }
 
 
-def data_quality_report(findings: Mapping[str, DataFrame]) -> DataFrame:
+def data_quality_report(findings: Mapping[str, DataFrame] | RawTables) -> DataFrame:
     """(tbl, rule, findings, raw_rows): the findings of ``CHECKS`` summarized per table and rule.
 
+    Given the raw extracts instead of stored findings, the checks run first.
     Of repeated keys, only those with conflicting versions count.
     """
+    if isinstance(findings, RawTables):
+        findings = {name: check(findings) for name, check in CHECKS.items()}
     weights = {"length": F.lit(1), "unique": F.col("codes")}
 
     def summary(name: str, df: DataFrame) -> DataFrame:
