@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a session and a folder of raw extracts.
 
-The first job that needs the warehouse loads and refreshes it once per
-session and state of the input folder, under the session's checkpoint folder;
-later jobs read the committed tables, until an extract is added or replaced. Every job returns a DataFrame.
+An operational table is loaded by the first job that needs it, and the warehouse
+refreshed by the first that reads it, once per session and state of the input
+folder, under the session's checkpoint folder; later jobs read the committed
+tables, until an extract is added or replaced. Every job returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +26,17 @@ from martkit.plans import load as L
 from martkit.plans import models as M
 from martkit.plans import reconcile
 from martkit.plans import reports as R
-from martkit.plans.incremental import Batches, DailyLoad
+from martkit.plans.incremental import TABLES, Batches, DailyLoad
 from martkit.plans.load import line_total
-from martkit.plans.pipeline import REPORT_AS_OF, ShopPipeline
+from martkit.plans.pipeline import OPERATIONAL_ORDER, REPORT_AS_OF, ShopPipeline
 from martkit.session import checkpoint_root
 from martkit.sources.raw import RAW_TABLES, RawTables
 from martkit.sources.store import folder_state
 from martkit.streaming import jobs as S
 
-_LOCK = threading.Lock()
-_PREPARED: dict[tuple[str, str], str] = {}
+_LOCK = threading.RLock()
+#: The store of each session and state of an input folder, and what was loaded or built there so far.
+_STORES: dict[tuple[str, str], tuple[str, set[str]]] = {}
 
 
 def new_run_root(spark: SparkSession, label: str = "run") -> str:
@@ -41,42 +44,66 @@ def new_run_root(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_root(spark)}/martkit/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _key(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, folder_state(spark, raw_dir)
+
+
+def _loaded(spark: SparkSession, raw_dir: str, key: tuple[str, str], tables: Iterable[str]) -> ShopPipeline:
+    """The store under ``key`` with the operational ``tables`` and all that they refer to."""
+    with _LOCK:
+        if key not in _STORES:
+            _STORES[key] = new_run_root(spark, "warehouse"), set()
+        root, done = _STORES[key]
+        pipeline, raw, needed = ShopPipeline(spark, root), RawTables(spark, raw_dir), set(tables)
+        for name in reversed(OPERATIONAL_ORDER):  # children come before their parents here
+            if name in needed:
+                needed.update(parent for _, parent in TABLES[name][2])
+        for name in OPERATIONAL_ORDER:
+            if name in needed and name not in done:
+                pipeline.load_table(name, raw)
+                done.add(name)
+    return pipeline
+
+
+def operational(spark: SparkSession, raw_dir: str) -> Callable[[str], DataFrame]:
+    """The operational tables of ``raw_dir`` by name; each is loaded when it is first asked for."""
+    key = _key(spark, raw_dir)
+    return lambda name: _loaded(spark, raw_dir, key, [name]).operational(name)
+
+
 def prepared(spark: SparkSession, raw_dir: str) -> ShopPipeline:
     """The loaded and refreshed warehouse for ``raw_dir`` in this session."""
-    key = (spark.sparkContext.applicationId, folder_state(spark, raw_dir))
+    key = _key(spark, raw_dir)
     with _LOCK:
-        root = _PREPARED.get(key)
-        if root is None:
-            root = new_run_root(spark, "warehouse")
-            pipeline = ShopPipeline(spark, root)
-            raw = RawTables(spark, raw_dir)
-            pipeline.load(raw)
-            pipeline.refresh(raw)
-            _PREPARED[key] = root
-    return ShopPipeline(spark, root)
+        pipeline = _loaded(spark, raw_dir, key, OPERATIONAL_ORDER)
+        done = _STORES[key][1]
+        if "warehouse" not in done:
+            pipeline.refresh(RawTables(spark, raw_dir))
+            done.add("warehouse")
+    return pipeline
 
 
 # -- loads ------------------------------------------------------------------
 
 def load_breed(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Accepted breeds, as written to the operational store."""
-    return prepared(spark, raw_dir).operational("breed")
+    return operational(spark, raw_dir)("breed")
 
 
 def load_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return prepared(spark, raw_dir).operational("product_category")
+    return operational(spark, raw_dir)("product_category")
 
 
 def load_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return prepared(spark, raw_dir).operational("product")
+    return operational(spark, raw_dir)("product")
 
 
 def load_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return prepared(spark, raw_dir).operational("customer")
+    return operational(spark, raw_dir)("customer")
 
 
 def load_goat(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return prepared(spark, raw_dir).operational("goat")
+    return operational(spark, raw_dir)("goat")
 
 
 def load_order_header(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -84,15 +111,15 @@ def load_order_header(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_order_line(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return prepared(spark, raw_dir).operational("order_line")
+    return operational(spark, raw_dir)("order_line")
 
 
 def load_rental(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return prepared(spark, raw_dir).operational("rental")
+    return operational(spark, raw_dir)("rental")
 
 
 def audit_operational(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return prepared(spark, raw_dir).audit_operational()
+    return _loaded(spark, raw_dir, _key(spark, raw_dir), OPERATIONAL_ORDER).audit_operational()
 
 
 def load_operational(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -195,28 +222,27 @@ def bridge_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- reports ----------------------------------------------------------------
 
 def available_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = prepared(spark, raw_dir)
-    return R.available_catalog(p.operational("goat"), p.operational("breed"), REPORT_AS_OF)
+    op = operational(spark, raw_dir)
+    return R.available_catalog(op("goat"), op("breed"), REPORT_AS_OF)
 
 
 def customer_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = prepared(spark, raw_dir)
-    op = p.operational
+    op = operational(spark, raw_dir)
     return R.customer_spend(op("customer"), op("order_header"), op("order_line"), op("rental"))
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return R.monthly_revenue(op("order_header"), op("order_line"), op("rental"))
 
 
 def rental_utilization(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return R.rental_utilization(op("goat"), op("breed"), op("rental"))
 
 
 def category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return R.category_sales(op("order_header"), op("order_line"), op("product"), op("product_category"))
 
 
@@ -340,20 +366,20 @@ def data_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- analytics --------------------------------------------------------------
 
 def order_total_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.order_total_mismatch(op("order_header"), op("order_line"))
 
 
 def rental_overlaps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return A.rental_overlaps(prepared(spark, raw_dir).operational("rental"))
+    return A.rental_overlaps(operational(spark, raw_dir)("rental"))
 
 
 def goat_idle_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return A.goat_idle_gaps(prepared(spark, raw_dir).operational("rental"))
+    return A.goat_idle_gaps(operational(spark, raw_dir)("rental"))
 
 
 def category_paths(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return A.category_paths(prepared(spark, raw_dir).operational("product_category"))
+    return A.category_paths(operational(spark, raw_dir)("product_category"))
 
 
 def category_subtree_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -371,7 +397,7 @@ def duplicate_customer_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def goat_age_at_rental(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.goat_age_at_rental(op("rental"), op("goat"))
 
 
@@ -389,32 +415,32 @@ def goat_snapshot_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.cohort_retention(op("customer"), op("order_header"), op("order_line"))
 
 
 def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.rfm_scores(op("order_header"), op("order_line"))
 
 
 def basket_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.basket_pairs(op("order_header"), op("order_line"))
 
 
 def top_customers_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.top_customers_by_year(op("order_header"), op("order_line"))
 
 
 def revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.revenue_running_total(op("order_header"), op("order_line"))
 
 
 def yoy_root_category_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.yoy_root_category_growth(op("order_header"), op("order_line"), op("product"), op("product_category"))
 
 
@@ -425,7 +451,7 @@ def discount_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def revenue_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op, raw = prepared(spark, raw_dir).operational, _raw(spark, raw_dir)
+    op, raw = operational(spark, raw_dir), _raw(spark, raw_dir)
     return A.revenue_restatement(op("order_header"), op("order_line"), op("rental"),
                                  L.valid_orders(raw.order_header)[0], L.valid_rentals(raw.rental)[0])
 
@@ -435,12 +461,12 @@ def order_backlog_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def goats_out_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.goats_out_daily(op("rental"), op("goat"))
 
 
 def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.payment_mix_monthly(op("order_header"), op("order_line"))
 
 
@@ -460,17 +486,17 @@ def approx_distinct_customers_monthly(spark: SparkSession, raw_dir: str) -> Data
 
 
 def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.approx_line_value_quantiles(op("order_header"), op("order_line"))
 
 
 def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.approx_top_products(op("order_header"), op("order_line"))
 
 
 def sample_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return A.sample_monthly_revenue(op("order_header"), op("order_line"))
 
 
@@ -527,7 +553,7 @@ def stream_goat_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stream_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return S.monthly_sales(spark, raw_dir, new_run_root(spark, "stream"), op("customer"), op("goat"), op("product"))
 
 
@@ -546,7 +572,7 @@ def rental_cancellation_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def monthly_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
-    op = prepared(spark, raw_dir).operational
+    op = operational(spark, raw_dir)
     return M.monthly_demand_forecast(op("order_header"), op("order_line"), op("product"), op("product_category"))
 
 

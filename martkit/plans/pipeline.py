@@ -117,19 +117,23 @@ class ShopPipeline:
             return L.load_rental(raw.rental, op("customer"), op("goat"), known)
         raise KeyError(name)
 
+    def load_table(self, name: str, raw: RawTables) -> None:
+        """Validate and load one raw extract, whose parents are loaded, and commit it."""
+        try:
+            result = self.load_step(name, raw)
+            unreadable = raw.unreadable("shop_customer" if name == "customer" else name)
+            if unreadable is not None:
+                columns = [c for c in unreadable.columns if c != "reason"]
+                result.quarantine = result.quarantine.unionByName(L._quarantine(
+                    unreadable.withColumnRenamed("reason", "__rule"), name, OPERATIONAL[name].names[0], columns))
+            self.commit_load(name, result)
+        except Exception as exc:
+            raise LoadFailed(f"loading {name} failed: {exc}") from exc
+
     def load(self, raw: RawTables) -> DataFrame:
         """Validate and load the eight raw extracts, parents first; returns the audit."""
         for name in OPERATIONAL_ORDER:
-            try:
-                result = self.load_step(name, raw)
-                unreadable = raw.unreadable("shop_customer" if name == "customer" else name)
-                if unreadable is not None:
-                    columns = [c for c in unreadable.columns if c != "reason"]
-                    result.quarantine = result.quarantine.unionByName(L._quarantine(
-                        unreadable.withColumnRenamed("reason", "__rule"), name, OPERATIONAL[name].names[0], columns))
-                self.commit_load(name, result)
-            except Exception as exc:
-                raise LoadFailed(f"loading {name} failed: {exc}") from exc
+            self.load_table(name, raw)
         return self.audit_operational()
 
     def audit_operational(self) -> DataFrame:
