@@ -107,7 +107,7 @@ def load_goat(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_order_header(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return prepared(spark, raw_dir).operational("order_header")
+    return operational(spark, raw_dir)("order_header")
 
 
 def load_order_line(spark: SparkSession, raw_dir: str) -> DataFrame:

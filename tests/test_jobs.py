@@ -21,3 +21,4 @@ def test_a_job_needs_only_the_extracts_behind_its_tables(spark, tmp_path):
     _write(spark, folder, "order_header", [
         (f"O{i}", customer, d(2024, 2, 1), "delivered", "card", Decimal("5.00"), t(2024, 2, 1)) for i, customer in ((1, "C1"), (2, "C9"))])
     assert [r.customer_code for r in jobs.load_customer(spark, folder).collect()] == ["C1"]
+    assert [r.order_code for r in jobs.load_order_header(spark, folder).collect()] == ["O1"]
