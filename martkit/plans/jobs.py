@@ -549,7 +549,7 @@ def stream_customer_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stream_goat_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return S.goat_history(spark, raw_dir, new_run_root(spark, "stream"), prepared(spark, raw_dir).operational("breed"))
+    return S.goat_history(spark, raw_dir, new_run_root(spark, "stream"), operational(spark, raw_dir)("breed"))
 
 
 def stream_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
