@@ -562,7 +562,7 @@ def stream_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 def rental_price_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predicted prices of accepted 2025 bookings; the fitted model is saved with the run."""
     root = new_run_root(spark, "model")
-    return M.rental_price_model(prepared(spark, raw_dir).operational("rental"), f"{root}/rental_price_model")
+    return M.rental_price_model(operational(spark, raw_dir)("rental"), f"{root}/rental_price_model")
 
 
 def rental_cancellation_model(spark: SparkSession, raw_dir: str) -> DataFrame:
