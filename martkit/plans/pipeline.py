@@ -179,7 +179,9 @@ class ShopPipeline:
 
     def _not_yet_in(self, fact: str, rows: DataFrame, code: str) -> DataFrame:
         """``rows`` whose ``code`` the warehouse table ``fact`` doesn't hold; only that column of it is read."""
-        return rows.join(self.warehouse(fact).select(code), code, "left_anti")
+        stored = self.warehouse(fact).select(code)
+        # The first build has nothing to compare with, so it needn't shuffle all rows for that.
+        return rows if stored.isEmpty() else rows.join(stored, code, "left_anti")
 
     def _refresh_goats(self, raw: RawTables) -> None:
         breeds = self.operational("breed")

@@ -117,14 +117,14 @@ def sales_rows(lines: DataFrame, orders: DataFrame, calendar: DataFrame, dim_cus
         F.lit("fact_sales").alias("tbl"), F.lit("date_key").alias("col"),
         "order_line_code", "order_date",
     )
-    keep = joined.filter(inside)
     cust = dim_customer.select("customer_code", "customer_key")
+    # An order takes its customer's key before its lines join it: there are fewer orders to shuffle than lines.
+    keep = lines.join(head.filter(inside).join(cust, "customer_code"), "order_code")
     prod = dim_product.select("product_code", "product_key")
     goat = dim_goat.filter("is_current").select("goat_code", "goat_key")
     # Goat lines have no product and product lines no goat: NULL keys skip those joins.
     fact = (
-        left_join_nullable(left_join_nullable(keep.join(cust, "customer_code"), prod, "product_code"),
-                           goat, "goat_code")
+        left_join_nullable(left_join_nullable(keep, prod, "product_code"), goat, "goat_code")
         .select(
             "order_code", "order_line_code", date_key("order_date").alias("date_key"),
             "customer_key", "product_key", "goat_key",

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from martkit.plans import jobs
+from martkit.plans.pipeline import ShopPipeline
 
 REPORTS = ["customer_spend", "monthly_revenue", "category_sales", "sales_rollup", "rental_seasonality",
            "breed_revenue", "customer_ltv", "category_share", "goat_idle_gaps", "rental_overlaps",
@@ -49,3 +50,12 @@ def test_order_lines_are_combined_before_the_header_join(spark, sample_dir):
     plan = _plan(jobs.customer_spend(spark, sample_dir))
     # The line table is read with only the columns the per-order sums need.
     assert "ReadSchema: struct<order_code:string,line_total:decimal(12,2)>" in plan
+
+
+def test_first_build_has_no_facts_to_compare_with(spark, tmp_path):
+    shop = ShopPipeline(spark, str(tmp_path))
+    lines = spark.createDataFrame([("L1",), ("L2",)], "order_line_code string")
+    assert "Join" not in _plan(shop._not_yet_in("fact_sales", lines, "order_line_code"))
+    stored = spark.createDataFrame([("L1",)], "order_line_code string")
+    shop.store.append("warehouse/fact_sales", stored)
+    assert [r[0] for r in shop._not_yet_in("fact_sales", lines, "order_line_code").collect()] == ["L2"]
