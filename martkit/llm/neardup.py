@@ -5,7 +5,9 @@ starting at another place of the signature. Documents that share the start
 of an order stand side by side in it, those with the longest common prefix
 closest. Neighbours become candidates, and so do each region's members with
 its smallest one; crowded regions are also split at greater depth. All
-candidates are confirmed on their full shingle sets before they count.
+candidates are confirmed on their full shingle sets before they count; where
+there are many, those that a sketch of both sets rules out for certain are
+left out first, so that their texts needn't be brought together.
 
 A large group of edits of one text also holds documents that are similar
 enough only to a few others of the group. A second walk through the forest
@@ -39,6 +41,8 @@ SORTED, CROWDED = 3 * DEPTH, 32
 AROUND, TAKEN = 32, 2
 #: Closest candidates of each document that are compared one after the other, before all that are left.
 CLOSEST = 2
+#: Bits of a set's sketch. Sets of a few hundred shingles hardly share any; far larger ones fill them, and rule out nothing.
+BITS = 1024
 
 
 @cache
@@ -56,6 +60,25 @@ def signature(shingles: np.ndarray, turn: int = 0) -> bytes:
     return mixed(least).astype(np.uint16).tobytes()
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """``BITS`` bits, of which each shingle sets one."""
+    bits = np.zeros(BITS, bool)
+    bits[(shingles % np.uint64(BITS)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_link(sizes: tuple[np.ndarray, np.ndarray], sketches: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """Whether pairs of sets can share ``percent`` of their union, by their sizes and sketches (a row of bytes each).
+
+    Each bit that only one set has stands for at least one shingle that the
+    other lacks, so no pair that is similar enough is ever ruled out.
+    """
+    (size_a, size_b), (a, b) = sizes, sketches
+    common = np.minimum(size_a - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
+                        size_b - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
+    return 100 * common >= percent * (size_a + size_b - common)
+
+
 def _profiles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +90,8 @@ def _profiles(width: int):
                 pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([s.sum(dtype=np.uint64) for s in spread], np.uint64).view(np.int64)),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
-            ], [ROW, "n_shingles", "set_a", "set_b", "signature"])
+                pa.array([sketch(s) for s in sets], pa.binary()),
+            ], [ROW, "n_shingles", "set_a", "set_b", "signature", "sketch"])
     return run
 
 
@@ -147,6 +171,20 @@ def _unconnected(percent: int):
     return run
 
 
+def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) that the sketches of their sets don't rule out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = tuple(batch.column(f"{end}_size").to_numpy() for end in "ab")
+            sketches = tuple(np.frombuffer(b"".join(batch.column(f"{end}_sketch").to_pylist()), np.uint8).reshape(-1, BITS // 8)
+                             for end in "ab")
+            yield batch.select(["a", "b"]).filter(pa.array(may_link(sizes, sketches, percent)))
+
+    of = lambda end: profiles.select(
+        F.col(ROW).alias(end), F.col("n_shingles").alias(f"{end}_size"), F.col("sketch").alias(f"{end}_sketch"))
+    return stored(pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").mapInArrow(run, "a long, b long"))
+
+
 def _confirmed(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, known = None, None  # of the last right side: pairs that share it follow each other
@@ -201,7 +239,7 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
     """
     text = rows.select(ROW, F.col("text").cast("binary").alias("text"))
     profiles = stored(text.mapInArrow(
-        _profiles(width), f"{ROW} long, n_shingles long, set_a long, set_b long, signature binary"))
+        _profiles(width), f"{ROW} long, n_shingles long, set_a long, set_b long, signature binary, sketch binary"))
     # Equal sets need one place in the forest.
     key = ["set_a", "set_b", "signature"]
     nodes = stored(profiles.filter("n_shingles > 0").groupBy(*key).agg(F.min(ROW).alias("node")))
@@ -215,7 +253,7 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
         roots = connected_components(_confirm(closest, rows, width, percent), roots)
         untried = rest.join(closest, ["a", "b"], "left_anti")
         rest = stored(_apart(untried, roots, "weight"))
-    roots = connected_components(_confirm(rest, rows, width, percent), roots)
+    roots = connected_components(_confirm(_possible(rest, profiles, percent), rows, width, percent), roots)
 
     # Only documents that have met others can have missed some.
     met = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -225,7 +263,7 @@ def find_near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) ->
     while True:
         walked = stored(_forest(mates, VALUES, "root").mapInArrow(_unconnected(percent), "a long, b long").distinct())
         missed = stored(walked.filter("b IS NOT NULL").join(tried, ["a", "b"], "left_anti"))
-        found = _confirm(missed, rows, width, percent)
+        found = _confirm(_possible(missed, profiles, percent), rows, width, percent)
         if news := not found.isEmpty():
             roots = connected_components(found, roots)
         crowd = walked.filter("b IS NULL").select(F.col("a").alias(ROW))

@@ -184,6 +184,24 @@ def test_near_duplicates(docs, rows):
     assert sum(r.kept for r in found.values()) == len({find(i) for i in range(len(rows))})
 
 
+def test_sketches_rule_out_only_pairs_that_cannot_be_similar_enough():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**63, 4000, dtype=np.uint64)
+    ruled_out = {}
+    for size in (1, 150, 4000):  # the largest fills its sketch
+        for share in (0.5, 0.7, 0.85, 0.89, 1.0):
+            one = np.unique(base[:size])
+            other = np.unique(np.concatenate([one[:round(share * len(one))], rng.integers(
+                0, 2**63, len(one) - round(share * len(one)), dtype=np.uint64)]))
+            common = len(np.intersect1d(one, other))
+            linked = 100 * common >= 80 * (len(one) + len(other) - common)
+            bits = tuple(np.frombuffer(neardup.sketch(s), np.uint8)[None] for s in (one, other))
+            may = bool(neardup.may_link((np.array([len(one)]), np.array([len(other)])), bits, 80)[0])
+            assert may or not linked, (size, share)
+            ruled_out[size, share] = not may
+    assert ruled_out[150, 0.5] and ruled_out[150, 0.7]
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 200), (300, 200), (5, 5)] + [(1000, i) for i in range(1001, 1040)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
