@@ -222,9 +222,10 @@ def monthly_sales(spark: SparkSession, raw_dir: str, root: str, customers: DataF
     line_log = AppendTable(store, "line_candidates", lines.schema)
 
     def recompute(batch_id: int, touched: DataFrame) -> None:
-        h = first_per_key(header_log.read().join(touched, "order_code", "left_semi"), ["order_code"], ["extracted_at"])
+        # Rows of a replayed batch do no harm: one row per key is taken anyway.
+        h = first_per_key(header_log.rows().join(touched, "order_code", "left_semi"), ["order_code"], ["extracted_at"])
         h = h.filter(F.col("ok") & is_live("status"))
-        ln = first_per_key(line_log.read().join(touched, "order_code", "left_semi"),
+        ln = first_per_key(line_log.rows().join(touched, "order_code", "left_semi"),
                            ["order_line_code"], ["extracted_at"]).filter("ok")
         goat = F.col("goat_code").isNotNull()
         sums = ln.groupBy("order_code").agg(
@@ -238,7 +239,8 @@ def monthly_sales(spark: SparkSession, raw_dir: str, root: str, customers: DataF
     # latest recomputation of an order wins whichever stream triggered it.
     def on_heads(batch: DataFrame, batch_id: int) -> None:
         header_log.append(batch, batch_id)
-        recompute(time.time_ns(), batch.select("order_code").distinct())
+        if store.exists(line_log.name):  # without any lines, no order contributes; lines that come later find these headers
+            recompute(time.time_ns(), batch.select("order_code").distinct())
 
     def on_lines(batch: DataFrame, batch_id: int) -> None:
         line_log.append(batch, batch_id)
@@ -247,6 +249,8 @@ def monthly_sales(spark: SparkSession, raw_dir: str, root: str, customers: DataF
     # The two streams run one after the other, so their upserts never race.
     _run(heads.writeStream.foreachBatch(on_heads), f"{root}/_checkpoints/monthly_sales_heads", "monthly_sales_heads")
     _run(lines.writeStream.foreachBatch(on_lines), f"{root}/_checkpoints/monthly_sales_lines", "monthly_sales_lines")
+    if not store.exists(contrib.name):
+        return spark.createDataFrame([], "month string, goat_sales decimal(22,2), product_sales decimal(22,2)")
     live = contrib.read().filter(F.col("month").isNotNull() & (F.col("goat_sales").isNotNull()
                                                                | F.col("product_sales").isNotNull()))
     return live.groupBy("month").agg(

@@ -78,6 +78,10 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self.store.append(self.name, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
 
+    def rows(self) -> DataFrame:
+        """All rows as they were written, those of a replayed batch once more."""
+        return self.store.read(self.name, self.schema).drop(BATCH_ID)
+
     def read(self) -> DataFrame:
         log = self.store.read(self.name, self.schema)
         # A replayed batch repeats its rows under the same id; keep one copy.

@@ -118,3 +118,25 @@ def test_goat_history_takes_late_snapshots(spark, tmp_path):
         assert sorted(map(repr, got.select(*batch.columns).collect())) == sorted(map(repr, batch.collect()))
     assert [(r.valid_from.month, r.health_status, r.is_current) for r in got.filter("goat_code = 'G1'").orderBy("valid_from").collect()] == [
         (1, "healthy", False), (3, "quarantine", False), (4, "healthy", True)]
+
+
+def test_monthly_sales_wait_for_lines_without_computing_orders(spark, tmp_path):
+    t = dt.datetime
+    # Made-up orders and lines; O2's lines never come, at first none do.
+    heads = [("O1", "C1", dt.date(2024, 1, 3), "new", "card", Decimal("10.00"), t(2024, 1, 3)),
+             ("O2", "C1", dt.date(2024, 2, 3), "new", "card", Decimal("10.00"), t(2024, 2, 3))]
+    lines = [("L1", "O1", None, "P1", 2, Decimal("5.00"), t(2024, 1, 5))]
+    raw, root = str(tmp_path / "raw"), str(tmp_path / "root")
+    spark.createDataFrame(heads, RAW["order_header"]).write.parquet(f"{raw}/order_header.parquet")
+    spark.createDataFrame([], RAW["order_line"]).write.parquet(f"{raw}/order_line.parquet")
+    parents = [spark.createDataFrame([(code,)], f"{name} string") for name, code in (
+        ("customer_code", "C1"), ("goat_code", "G1"), ("product_code", "P1"))]
+    store = TableStore(spark, root)
+
+    S.monthly_sales(spark, raw, root, *parents)
+    before = store.read("order_contribution").count() if store.exists("order_contribution") else 0
+    spark.createDataFrame(lines, RAW["order_line"]).write.mode("append").parquet(f"{raw}/order_line.parquet")
+    after = S.monthly_sales(spark, raw, root, *parents).collect()
+
+    assert before == 0
+    assert [tuple(r) for r in after] == [("2024-01", Decimal("0.00"), Decimal("10.00"))]
