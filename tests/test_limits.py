@@ -116,3 +116,14 @@ def test_a_csv_table_is_split_into_fields_once(spark, tmp_path):
     assert [r.reason for r in unreadable.collect()] == ["field_count"]
     assert rows.inputFiles() and set(rows.inputFiles()) == set(unreadable.inputFiles())
     assert all(f.endswith(".parquet") for f in rows.inputFiles())
+
+
+def test_a_small_load_is_written_as_one_file(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+    raw = spark.createDataFrame([(f"C{i}", f"c{i}@shop.test", "Ann", "Lee", None, None, at.date(), at) for i in range(50)],
+                                RAW["shop_customer"])
+    result = L.load_customer(raw)
+    result.accepted.write.parquet(str(tmp_path / "customer"))
+    result.release()
+    assert len(glob.glob(str(tmp_path / "customer" / "*.parquet"))) == 1
+    assert spark.read.parquet(str(tmp_path / "customer")).count() == 50

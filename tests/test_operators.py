@@ -53,6 +53,13 @@ def test_assign_keys_equals_global_row_number(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
 
 
+def test_keys_of_a_small_table_take_one_task(spark):
+    codes = [f"C{i:03d}" for i in range(300)]
+    got = assign_keys(spark.createDataFrame([(c,) for c in reversed(codes)], "code string"), "key", ["code"])
+    assert got.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, got.collect())) == [(c, i) for i, c in enumerate(codes, 1)]
+
+
 def _brute_next(rows, group, order):
     out = {}
     by = {}
